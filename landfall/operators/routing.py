@@ -32,22 +32,36 @@ def classify_messages(df: DataFrame, value: str = "value") -> DataFrame:
     ``product`` and ``sales``, the error text, and the payload decoded with
     U+FFFD for invalid bytes.
     """
-    checked = _with_checks(df, value).withColumn("error", M.error_column())
-    good = F.col("error").isNull()
-    return checked.withColumns({
-        "product": F.when(good, F.col("_product_s")),
-        "sales": F.when(good, F.col("_sales_d")),
-        "raw_message": F.when(~good, F.col("_text")),
-    }).drop(*_HELPERS)
+    checked = _with_checks(df, value)
+    error = M.error_column()
+    good = error.isNull()
+    outcome = F.struct(
+        F.when(good, F.col("_product_s")).alias("product"),
+        F.when(good, F.col("_sales_d")).alias("sales"),
+        F.when(~good, F.col("_text")).alias("raw_message"),
+        error.alias("error"))
+    return _behind_barrier(checked, outcome).drop(*_HELPERS)
+
+
+def _behind_barrier(df: DataFrame, outcome) -> DataFrame:
+    """Expand ``outcome`` (a struct) into columns produced by a one-row generator.
+
+    Filters on those columns stay above the generator instead of being pushed
+    down and inlined into the scan's filter, where every reference to an
+    intermediate column would repeat the JSON parse. Each payload is thus
+    parsed exactly once, whatever the caller filters on.
+    """
+    return df.select("*", F.inline(F.array(outcome)))
 
 
 def required_field_flags(df: DataFrame, value: str = "value") -> DataFrame:
     """For deliveries that are JSON objects, flag which required keys exist."""
     checked = _with_checks(df, value)
-    return (checked.where(F.col("_utf8") & F.col("_is_object"))
-            .withColumns({"has_product": F.col("_product_v").isNotNull(),
-                          "has_sales": F.col("_sales_v").isNotNull()})
-            .drop(*_HELPERS))
+    outcome = F.struct((F.col("_utf8") & F.col("_is_object")).alias("_object"),
+                       F.col("_product_v").isNotNull().alias("has_product"),
+                       F.col("_sales_v").isNotNull().alias("has_sales"))
+    flagged = _behind_barrier(checked, outcome)
+    return flagged.where(F.col("_object")).drop(*_HELPERS, "_object")
 
 
 def decode_payloads(df: DataFrame, value: str = "value") -> DataFrame:
