@@ -17,10 +17,10 @@ Everything runs inside whole-stage code generation: Spark's variant parser
 reads the JSON, and no Python worker is involved.
 
 The parser stops after the first complete value, so trailing text is caught by
-parsing the text twice inside array brackets: ``[t]`` must hold exactly one
-element and ``[t,0]`` exactly two. Text after the first value either breaks
-both parses, or closes the array early (``[t,0]`` then holds one element), or
-adds elements (``[t]`` then holds more than one).
+parsing the text inside array brackets: ``[t]`` must hold exactly one element
+and, when ``t`` contains ``]``, ``[t,0]`` exactly two. Text after the first
+value either breaks both parses, or closes the array early (``[t,0]`` then
+holds one element), or adds elements (``[t]`` then holds more than one).
 """
 
 from __future__ import annotations
@@ -74,17 +74,25 @@ def parsed_columns(value: Column) -> dict[str, Column]:
 
 
 def json_columns() -> dict[str, Column]:
+    """Parses of ``[t]`` and, only when ``t`` contains ``]``, of ``[t,0]``.
+
+    If ``[t]`` holds one element and ``t`` has no ``]``, the array can only
+    have been closed by the bracket appended after ``t``, so ``t`` is exactly
+    one value; the second parse is needed only for texts containing ``]``.
+    """
     text = F.col("_text")
     ok8 = F.col("_utf8")
     one = F.when(ok8, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    two = F.when(ok8, F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    two = F.when(ok8 & (F.instr(text, "]") > 0),
+                 F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
     return {"_one": one, "_two": two}
 
 
 def field_columns() -> dict[str, Column]:
     """Well-formedness, object test, key presence and field values."""
     one, two, text = F.col("_one"), F.col("_two"), F.col("_text")
-    well_formed = F.coalesce((_array_size(one) == 1) & (_array_size(two) == 2), F.lit(False))
+    single = (_array_size(one) == 1) & ((F.instr(text, "]") == 0) | (_array_size(two) == 2))
+    well_formed = F.coalesce(single, F.lit(False))
     doc = F.try_variant_get(one, "$[0]", "variant")
     is_object = well_formed & text.rlike(_OBJECT_START)
     product = F.when(is_object, F.try_variant_get(doc, "$.product", "variant"))
