@@ -9,7 +9,7 @@ import pytest
 from landfall.plans import csv_sales
 from landfall.schemas import SALES_CSV_COLUMNS
 from tests.conftest import tables
-from tests.reference_rules import parse_sales_record
+from tests.python_rules import parse_sales_record
 
 
 def _records(scale):

@@ -7,7 +7,7 @@ from landfall.operators import csv_load
 from landfall.plans import csv_sales
 from landfall.session import configure
 from tests.conftest import tables
-from tests.reference_rules import parse_sales_record, split_csv_line
+from tests.python_rules import parse_sales_record, split_csv_line
 
 BASE = "1,A-1,08/11/2017,11/11/2017,Standard,C-1,Sam Doe,Consumer,US,Springfield,MA,01101,East,P-1,Furniture,Chairs,Chair,261.96"
 LINES = [

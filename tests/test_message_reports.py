@@ -8,7 +8,7 @@ import pytest
 
 from landfall.plans import messages, publish
 from tests.conftest import tables
-from tests.reference_rules import classify_payload
+from tests.python_rules import classify_payload
 
 
 def _deliveries(scale):

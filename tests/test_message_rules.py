@@ -4,7 +4,7 @@ import pytest
 from landfall.operators import routing
 from landfall.session import configure
 from tests.conftest import tables
-from tests.reference_rules import classify_payload
+from tests.python_rules import classify_payload
 
 # Payloads made up for the test, one per rule and corner.
 CASES = [
