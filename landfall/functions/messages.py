@@ -40,8 +40,9 @@ ERRORS = [INVALID_UTF8, MALFORMED_JSON, NOT_AN_OBJECT, MISSING_FIELD, INVALID_TY
 # run of digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# JSON white space before the first character of the value.
+# JSON white space before the first character of the value; a blank text.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_BLANK = r"^[ \t\n\r]*$"
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -56,8 +57,9 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def _array_size(doc: Column) -> Column:
-    return F.array_size(F.try_variant_get(doc, "$", "array<variant>"))
+def _has(doc: Column, path: str) -> Column:
+    """True when ``path`` exists in the parsed value (a JSON null counts as present)."""
+    return F.try_variant_get(doc, path, "variant").isNotNull()
 
 
 def parsed_columns(value: Column) -> dict[str, Column]:
@@ -89,14 +91,21 @@ def json_columns() -> dict[str, Column]:
 
 
 def field_columns() -> dict[str, Column]:
-    """Well-formedness, object test, key presence and field values."""
+    """Well-formedness, object test, key presence and field values.
+
+    Element counts are probed by path (``$[1]`` absent means at most one
+    element), and fields are read straight from ``$[0].product`` and
+    ``$[0].sales``, so no array or document is copied out of the parse.
+    """
     one, two, text = F.col("_one"), F.col("_two"), F.col("_text")
-    single = (_array_size(one) == 1) & ((F.instr(text, "]") == 0) | (_array_size(two) == 2))
+    # ``[t]`` parsed and t not blank means the array has a first element;
+    # testing that on the text avoids copying the element out of the parse.
+    single = (one.isNotNull() & ~text.rlike(_BLANK) & ~_has(one, "$[1]")
+              & ((F.instr(text, "]") == 0) | (_has(two, "$[1]") & ~_has(two, "$[2]"))))
     well_formed = F.coalesce(single, F.lit(False))
-    doc = F.try_variant_get(one, "$[0]", "variant")
     is_object = well_formed & text.rlike(_OBJECT_START)
-    product = F.when(is_object, F.try_variant_get(doc, "$.product", "variant"))
-    sales = F.when(is_object, F.try_variant_get(doc, "$.sales", "variant"))
+    product = F.when(is_object, F.try_variant_get(one, "$[0].product", "variant"))
+    sales = F.when(is_object, F.try_variant_get(one, "$[0].sales", "variant"))
     return {
         "_well_formed": well_formed,
         "_is_object": is_object,
@@ -105,11 +114,18 @@ def field_columns() -> dict[str, Column]:
     }
 
 
+def type_columns() -> dict[str, Column]:
+    """Variant type names of the two fields, computed once per row."""
+    stype = F.schema_of_variant(F.col("_sales_v"))
+    return {"_ptype": F.schema_of_variant(F.col("_product_v")),
+            "_stype": stype,
+            "_sales_text": F.when(stype == "STRING", F.variant_get(F.col("_sales_v"), "$", "string"))}
+
+
 def typed_columns() -> dict[str, Column]:
     product, sales = F.col("_product_v"), F.col("_sales_v")
-    ptype = F.schema_of_variant(product)
-    stype = F.schema_of_variant(sales)
-    sales_text = F.when(stype == "STRING", F.variant_get(sales, "$", "string"))
+    ptype, stype = F.col("_ptype"), F.col("_stype")
+    sales_text = F.col("_sales_text")
     product_ok = ptype.isin("STRING", "VOID")
     sales_number = stype.isin(*_NUMBER_TYPES) | stype.startswith("DECIMAL")
     sales_ok = sales_number | (stype == "VOID") | (

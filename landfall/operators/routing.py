@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from landfall.functions import messages as M
 
 _HELPERS = ["_text", "_utf8", "_one", "_two", "_well_formed", "_is_object",
-            "_product_v", "_sales_v", "_product_ok", "_sales_ok", "_product_s", "_sales_d"]
+            "_product_v", "_sales_v", "_ptype", "_stype", "_sales_text", "_product_ok", "_sales_ok", "_product_s", "_sales_d"]
 
 
 def _with_checks(df: DataFrame, value: str) -> DataFrame:
     df = df.withColumns(M.parsed_columns(F.col(value)))
     df = df.withColumns(M.json_columns())
     df = df.withColumns(M.field_columns())
+    df = df.withColumns(M.type_columns())
     return df.withColumns(M.typed_columns())
 
 
