@@ -45,6 +45,9 @@ def stage_pending(spark: SparkSession, listing: DataFrame, warehouse: Warehouse,
     run_time = run_time or datetime.now(timezone.utc)
     run_id = uuid.uuid4().hex
     warehouse.create_if_missing(LEDGER, LEDGER_SCHEMA)
+    if "content" not in listing.columns:
+        listing = listing.withColumn("content", F.lit(None).cast("binary"))
+    listing = listing.select("bucket", "path", "name", "size_bytes", "modified_at", "content")
     pending = listing.join(warehouse.table(LEDGER).select(*VERSION_KEY), VERSION_KEY, "left_anti")
     stamped = pending.withColumns({"run_id": F.lit(run_id), "staged_at": F.lit(run_time)})
     warehouse.append(STAGED, stamped)
