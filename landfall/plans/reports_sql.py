@@ -143,3 +143,67 @@ FROM d WHERE archive_date IS NOT NULL GROUP BY 1, 2, 3
 MESSAGE_REDELIVERY_DEDUP_SQL = """
 SELECT DISTINCT msg_id, value, ts FROM sales_messages
 """
+
+CUSTOMER_ORDER_COUNTS_SQL = """
+WITH r AS (
+  SELECT customer_id,
+         upper(substr(t, 1, 1)) || lower(substr(t, 2)) AS region
+  FROM (SELECT customer_id, regexp_replace(region, '^\\s+|\\s+$', '', 'g') AS t FROM shop_customers) c
+  WHERE customer_id IS NOT NULL),
+reg AS (SELECT customer_id, CASE WHEN MIN(region) = MAX(region) THEN MIN(region) END AS region
+        FROM r GROUP BY customer_id),
+o AS (SELECT customer_id, COUNT(DISTINCT order_id) AS orders, SUM(total_amount) AS spend
+      FROM (SELECT DISTINCT * FROM shop_orders) x WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT o.customer_id, reg.region, o.orders, o.spend FROM o LEFT JOIN reg ON o.customer_id = reg.customer_id
+"""
+
+
+def _duplicate_keys_sql(label: str, table: str, key: str) -> str:
+    return f"""
+SELECT '{label}' AS table_name,
+       (SELECT COUNT(*) FROM {table}) AS row_count,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT COUNT(*) FROM {table} WHERE {key} IS NULL) AS null_keys,
+       (SELECT COUNT(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) d
+                              WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) >= 2)) AS repeated_keys"""
+
+
+# Loaded table name, export table and key column of the four shop tables.
+_SHOP = [("customers", "shop_customers", "customer_id"), ("products", "shop_products", "product_id"),
+         ("orders", "shop_orders", "order_id"), ("order_items", "order_lines", "item_id")]
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL".join(_duplicate_keys_sql(*t) for t in _SHOP)
+
+# Columns of the four shop tables, in table order.
+_SHOP_COLUMNS = {
+    "shop_customers": ["customer_id", "name", "email", "region", "signup_date", "is_premium"],
+    "shop_products": ["product_id", "product_name", "category", "unit_price", "stock_qty"],
+    "shop_orders": ["order_id", "customer_id", "order_date", "status", "payment_method", "total_amount"],
+    "order_lines": ["item_id", "order_id", "product_id", "quantity", "unit_price", "line_total"],
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL".join(
+    f"\nSELECT '{label}' AS table_name, '{col}' AS column_name, COUNT(*) AS row_count, "
+    f"COUNT(*) - COUNT({col}) AS nulls FROM {table}"
+    for label, table, _ in _SHOP for col in _SHOP_COLUMNS[table])
+
+RUN_VERDICT_SQL = """
+WITH f AS (SELECT DISTINCT ON (run_id, file_name) * FROM load_log_history)
+SELECT run_id, CAST(COUNT(DISTINCT file_name) AS INTEGER) AS files,
+       BOOL_AND(status = 'SUCCESS')
+         AND COUNT(DISTINCT file_name) FILTER (WHERE file_name IN
+             ('customers.parquet', 'orders.parquet', 'order_items.parquet', 'products.parquet')) = 4 AS ok,
+       COALESCE(list_sort(list_distinct(list(table_name) FILTER (WHERE status = 'FAILED'))),
+                CAST([] AS VARCHAR[])) AS failed_tables,
+       SUM(rows_loaded) AS total_rows, MIN(started_at) AS started_at, MAX(completed_at) AS completed_at
+FROM f GROUP BY run_id
+"""
+
+LINE_TOTAL_CHECK_SQL = """
+SELECT item_id, order_id, quantity, unit_price, line_total,
+       CASE WHEN quantity IS NOT NULL AND unit_price IS NOT NULL AND line_total IS NOT NULL
+            THEN round(quantity * unit_price, 2) END AS expected
+FROM order_lines
+WHERE quantity IS NULL OR unit_price IS NULL OR line_total IS NULL
+   OR abs(line_total - quantity * unit_price) > 0.005
+"""
