@@ -25,16 +25,17 @@ def failed_load_tables(log: DataFrame) -> DataFrame:
 def run_verdict(log: DataFrame, expected_files=tuple(LANDING_FILE_TABLES)) -> DataFrame:
     """Per run: files, verdict, sorted failed tables, rows loaded and time span.
 
-    Copies of a (run, file) row are merged first, so each file counts once.
+    Copies of a (run, file) row are merged first, so each file counts once
+    and plain counts give the distinct file counts.
     The failed-table list holds distinct table names of one run, which the
     file map bounds.
     """
     files = log.dropDuplicates(["run_id", "file_name"])
     expected = F.col("file_name").isin(*expected_files)
     per_run = files.groupBy("run_id").agg(
-        F.count_distinct("file_name").cast("int").alias("files"),
+        F.count(F.lit(1)).cast("int").alias("files"),
         F.bool_and(F.col("status") == SUCCESS).alias("_all_ok"),
-        F.count_distinct(F.when(expected, F.col("file_name"))).alias("_expected"),
+        F.count(F.when(expected, 1)).alias("_expected"),
         F.sort_array(F.collect_set(F.when(F.col("status") == FAILED, F.col("table_name")))).alias("failed_tables"),
         F.sum("rows_loaded").alias("total_rows"),
         F.min("started_at").alias("started_at"),
