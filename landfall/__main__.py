@@ -67,6 +67,9 @@ JOBS = {
     "truncate_tables": loader.truncate_tables,
     "rows_to_json_messages": publish.rows_to_json_messages,
     "text_uppercase_export": text_export.text_uppercase_export,
+    "csv_quarantine_reasons": csv_sales.csv_quarantine_reasons,
+    "table_load_freshness": reports.table_load_freshness,
+    "unknown_message_products": messages.unknown_message_products,
 }
 
 

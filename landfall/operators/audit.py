@@ -67,3 +67,25 @@ def daily_load_summary(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.coalesce(F.sum("_failed"), F.lit(0)).cast("long").alias("failed_runs"),
         F.sum("_rows").alias("rows_loaded"))
+
+
+def table_load_freshness(log: DataFrame) -> DataFrame:
+    """Per target table: latest successful load, its rows, and failures since then.
+
+    ``failures_since_success`` counts distinct failed audit rows completed
+    after the latest success (all failures when the table never loaded).
+    """
+    rows = log.distinct()
+    ok = F.col("status") == SUCCESS
+    latest = rows.groupBy("table_name").agg(
+        F.max(F.when(ok, F.col("completed_at"))).alias("last_success_at"),
+        F.max_by(F.when(ok, F.col("rows_loaded")),
+                 F.when(ok, F.struct("completed_at", "run_id"))).alias("last_success_rows"),
+        F.max(F.when(F.col("status") == FAILED, F.col("completed_at"))).alias("last_failure_at"))
+    failures = rows.where(F.col("status") == FAILED).select("table_name", F.col("completed_at").alias("_failed_at"))
+    since = (failures.join(latest.select("table_name", "last_success_at"), "table_name")
+             .where(F.col("last_success_at").isNull() | (F.col("_failed_at") > F.col("last_success_at")))
+             .groupBy("table_name").agg(F.count(F.lit(1)).alias("failures_since_success")))
+    return (latest.join(since, "table_name", "left")
+            .select("table_name", "last_success_at", "last_success_rows", "last_failure_at",
+                    F.coalesce("failures_since_success", F.lit(0)).alias("failures_since_success")))

@@ -84,3 +84,9 @@ def order_day(text):
 def sales_by_order_date(rows: DataFrame) -> DataFrame:
     return (rows.groupBy(order_day(F.col("order_date")).alias("order_day"), "region")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("sales").alias("total_sales")))
+
+
+def quarantine_reasons(recs: DataFrame) -> DataFrame:
+    """Quarantined lines per file and reason, for monitoring CSV deliveries."""
+    return (recs.where(F.col("reason").isNotNull()).groupBy("file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")))

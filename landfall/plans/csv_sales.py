@@ -96,3 +96,8 @@ def csv_resend_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_sales_by_order_date(spark: SparkSession, folder: str) -> DataFrame:
     return csv_load.sales_by_order_date(csv_resend_dedup(spark, folder))
+
+
+def csv_quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and reason: how many lines would be quarantined, and the first one."""
+    return csv_load.quarantine_reasons(csv_load.records(_lines(spark, folder)))

@@ -114,3 +114,9 @@ def custom_row_transform(spark: SparkSession, folder: str) -> DataFrame:
 
     good = _good(spark, folder).select("msg_id", "product", "sales", "ts")
     return apply_row_function(good, normalise_sale)
+
+
+def unknown_message_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product keys in good sales messages that the shop catalog does not know."""
+    from landfall.sources.tables import SHOP_PRODUCTS
+    return R.unknown_products(_good(spark, folder), read_table(spark, folder, SHOP_PRODUCTS))

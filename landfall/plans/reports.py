@@ -120,3 +120,7 @@ def archived_files_by_date(spark, folder):
 def dated_archive_keep_both(spark, folder):
     keep = landing.archive_keep_both(_read(spark, folder, T.LANDING_EVENTS))
     return keep.select("bucket", "archive_date", "name", "archived_as", "size_bytes")
+
+
+def table_load_freshness(spark, folder):
+    return audit.table_load_freshness(_read(spark, folder, T.LOAD_LOG_HISTORY))

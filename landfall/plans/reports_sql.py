@@ -207,3 +207,16 @@ FROM order_lines
 WHERE quantity IS NULL OR unit_price IS NULL OR line_total IS NULL
    OR abs(line_total - quantity * unit_price) > 0.005
 """
+
+TABLE_LOAD_FRESHNESS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM load_log_history),
+l AS (SELECT table_name,
+             MAX(completed_at) FILTER (WHERE status = 'SUCCESS') AS last_success_at,
+             arg_max(rows_loaded, (completed_at, run_id)) FILTER (WHERE status = 'SUCCESS') AS last_success_rows,
+             MAX(completed_at) FILTER (WHERE status = 'FAILED') AS last_failure_at
+      FROM r GROUP BY table_name)
+SELECT l.table_name, l.last_success_at, l.last_success_rows, l.last_failure_at,
+       (SELECT COUNT(*) FROM r WHERE r.table_name = l.table_name AND r.status = 'FAILED'
+          AND (l.last_success_at IS NULL OR r.completed_at > l.last_success_at)) AS failures_since_success
+FROM l
+"""

@@ -63,3 +63,15 @@ def parse_sales_record(line: str):
     if not DECIMAL_TEXT.fullmatch(fields[17]):
         return None
     return (row_id, *fields[1:17], float(fields[17]))
+
+
+def sales_record_reason(line: str):
+    """Why a CSV line is not a valid sales record, or None when it is."""
+    fields = split_csv_line(line)
+    if len(fields) != 18:
+        return "wrong field count"
+    if not ROW_ID.fullmatch(fields[0]) or not -(2 ** 63) <= int(fields[0]) < 2 ** 63:
+        return "row_id is not a 64-bit integer"
+    if not DECIMAL_TEXT.fullmatch(fields[17]):
+        return "sales is not a decimal number"
+    return None

@@ -81,3 +81,20 @@ def test_quarantine_and_rerun(spark):
 def test_strict_load_is_empty_on_dirty_files(spark):
     df = csv_sales.csv_sales_load(spark, tables("odd"))
     assert df.count() == 0 and df.columns == SALES_CSV_COLUMNS
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_reasons(spark, scale):
+    from tests.python_rules import sales_record_reason
+    rows = pq.read_table(f"{tables(scale)}/sales_csv_lines.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        if r["line_no"] == 1 or r["line"] == "":
+            continue
+        reason = sales_record_reason(r["line"])
+        if reason:
+            n, first = want.get((r["file_name"], reason), (0, None))
+            want[(r["file_name"], reason)] = (n + 1, r["line_no"] if first is None else min(first, r["line_no"]))
+    got = {(r.file_name, r.reason): (r.lines, r.first_line_no)
+           for r in csv_sales.csv_quarantine_reasons(spark, tables(scale)).collect()}
+    assert got == want

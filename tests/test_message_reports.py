@@ -163,3 +163,20 @@ def test_roundtrip_and_publishing(spark, scale):
     got = collections.Counter((r.msg_id, json.loads(bytes(r.value))["sales"]) for r in published)
     assert got == totals
     assert all(set(json.loads(bytes(r.value))) == {"product", "sales"} for r in published)
+
+
+def test_unknown_products(spark, scale):
+    names = {r["product_name"].strip().lower() for r in
+             pq.read_table(f"{tables(scale)}/shop_products.parquet").to_pylist() if r["product_name"] is not None}
+    per_key = collections.defaultdict(list)
+    for r in _deliveries(scale):
+        if r["error"] is None and r["product"] is not None:
+            key = r["product"].strip().lower()
+            if key not in names:
+                per_key[key].append(r)
+    got = {r.product_key: r for r in messages.unknown_message_products(spark, tables(scale)).collect()}
+    assert set(got) == set(per_key)
+    for key, items in per_key.items():
+        assert got[key].deliveries == len(items)
+        assert _close(got[key].total_sales, _sum([i["sales"] for i in items]))
+        assert got[key].first_seen == min(i["ts"] for i in items)
