@@ -16,6 +16,7 @@ appending to the ledger can never change which files the run staged.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -86,3 +87,67 @@ def incremental_file_staging(spark: SparkSession, folder: str) -> DataFrame:
 def staged_archive(warehouse: Warehouse) -> DataFrame:
     order = Window.partitionBy("bucket", "archive_date", "name").orderBy("run_id")
     return warehouse.table(ARCHIVED).withColumn("_n", F.row_number().over(order)).drop("_n")
+
+
+@dataclass
+class StagingRun:
+    started: bool
+    pending: int = 0
+    staged: int = 0
+
+    @property
+    def all_staged(self) -> bool:
+        return self.started and self.staged == self.pending
+
+
+def stage_files(spark: SparkSession, listing: DataFrame, warehouse: Warehouse,
+                run_time: datetime | None = None) -> StagingRun:
+    """Copy the bytes of every pending listed file into the staging table.
+
+    Files are read by Spark tasks; a file that cannot be read (gone since the
+    listing, or unreadable) is skipped rather than failing the others, stays
+    out of the ledger, and is therefore pending again on the next run.
+    """
+    warehouse.create_if_missing(LEDGER, LEDGER_SCHEMA)
+    meta = listing.select("bucket", "path", "name", "size_bytes", "modified_at")
+    pending = meta.join(warehouse.table(LEDGER).select(*VERSION_KEY), VERSION_KEY, "left_anti")
+    from landfall.sources import filesystem
+
+    paths = [r.path for r in pending.select("path").collect()]
+    present = [p for p in paths if filesystem.exists(spark, p)]
+    if not present:
+        return StagingRun(started=True, pending=len(paths))
+    blobs = (spark.read.format("binaryFile").option("ignoreMissingFiles", "true")
+             .option("ignoreCorruptFiles", "true").load(present).select("path", "content"))
+    readable = pending.join(blobs, "path", "inner")
+    staged = stage_pending(spark, readable, warehouse, run_time)
+    return StagingRun(started=True, pending=len(paths), staged=staged.count())
+
+
+def stage_folder(spark: SparkSession, landing_dir: str, warehouse: Warehouse, bucket: str,
+                 marker_name: str = "complete.txt", run_time: datetime | None = None) -> StagingRun:
+    """Marker-gated staging of a real landing folder.
+
+    Nothing happens without the marker, or for a marker version already
+    consumed. The marker is consumed (recorded in the ledger of consumed
+    markers) only when every pending file was staged; otherwise it stays, and
+    the next trigger retries only the files still pending.
+    """
+    from landfall.plans.loader import CONSUMED_MARKERS, CONSUMED_SCHEMA, _marker_consumed
+    from landfall.sources import filesystem
+    from landfall.sources.landing import list_landing_folder
+
+    marker = f"{landing_dir.rstrip('/')}/{marker_name}"
+    if not filesystem.exists(spark, marker):
+        return StagingRun(started=False)
+    marker_status = filesystem.status(spark, marker)
+    if _marker_consumed(warehouse, marker, marker_status):
+        return StagingRun(started=False)
+    run_time = run_time or datetime.now(timezone.utc)
+    run = stage_files(spark, list_landing_folder(spark, landing_dir, bucket, marker_name), warehouse, run_time)
+    if run.all_staged:
+        warehouse.create_if_missing(CONSUMED_MARKERS, CONSUMED_SCHEMA)
+        warehouse.append(CONSUMED_MARKERS, spark.createDataFrame(
+            [(marker, marker_status.modification_time, marker_status.length, "staging", run_time)],
+            CONSUMED_SCHEMA))
+    return run

@@ -65,3 +65,28 @@ def test_staging_a_real_folder(spark, tmp_path):
     assert copies["orders.parquet"] == b"first version"
     names = sorted(r.archived_as for r in wh.table(staging.ARCHIVED).collect())
     assert names[0] == "notes.csv" and names[1] == "orders.parquet" and names[2].startswith("orders_")
+
+
+def test_folder_staging_retries_a_failed_file(spark, tmp_path):
+    from datetime import datetime, timezone
+    from pyspark.sql import functions as F
+    configure(spark)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_bytes(b"one")
+    (landing / "b.csv").write_bytes(b"two")
+    wh = Warehouse(spark, new_workspace(spark, "t-stage-retry"))
+    assert not staging.stage_folder(spark, str(landing), wh, "local").started
+    (landing / "complete.txt").write_bytes(b"")
+    listing = list_landing_folder(spark, str(landing), "local")
+    # A listed file that is gone by the time it is read: made up for the test.
+    gone = spark.createDataFrame([("local", f"file:{landing}/c.csv", "c.csv", 5, datetime(2024, 1, 1, tzinfo=timezone.utc))],
+                                 listing.schema)
+    run = staging.stage_files(spark, listing.unionByName(gone), wh)
+    assert (run.pending, run.staged, run.all_staged) == (3, 2, False)
+    (landing / "c.csv").write_bytes(b"three")
+    first = staging.stage_folder(spark, str(landing), wh, "local")
+    assert (first.pending, first.staged, first.all_staged) == (1, 1, True)
+    assert not staging.stage_folder(spark, str(landing), wh, "local").started
+    staged = sorted(r.name for r in wh.table(staging.STAGED).where(F.col("content").isNotNull()).collect())
+    assert staged == ["a.csv", "b.csv", "c.csv"]
