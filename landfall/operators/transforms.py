@@ -44,8 +44,3 @@ def normalise_sale(row: dict[str, Column]) -> dict[str, Column]:
         "sales_cents": F.round(row["sales"] * 100).cast("long"),
         "ts": row["ts"],
     }
-
-
-def upper_case_lines(row: dict[str, Column]) -> dict[str, Column]:
-    """Row function of the text export: the line upper-cased."""
-    return {"value": F.upper(row["value"])}
