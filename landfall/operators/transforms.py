@@ -10,14 +10,20 @@ which ships Arrow batches to a vectorised pandas function.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import fold_key
 
+# Ship this module's functions to Python workers by value, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RowFunction = Callable[[dict[str, Column]], dict[str, Column]]
 
 
