@@ -13,7 +13,7 @@ error:
 5. ``Invalid field type``     ``product`` is neither a string nor null, or
    ``sales`` is neither a number, null, nor a string holding a decimal number.
 
-Everything runs inside whole-stage code generation: Spark's variant parser
+Everything runs in the JVM as built-in expressions: Spark's variant parser
 reads the JSON, and no Python worker is involved.
 
 The parser stops after the first complete value, so trailing text is caught by
@@ -63,10 +63,11 @@ def _has(doc: Column, path: str) -> Column:
 
 
 def parsed_columns(value: Column) -> dict[str, Column]:
-    """Intermediate columns of the validation, keyed by name.
+    """First intermediate columns: ``_text`` (decoded text) and ``_utf8`` (validity).
 
-    ``_text``      decoded text; ``_utf8`` UTF-8 validity;
-    ``_one``       ``[t]`` parsed; ``_two`` ``[t,0]`` parsed.
+    The stages that follow add ``_one`` and ``_two`` (the bracketed parses),
+    then well-formedness, field values, their types and typed values; each
+    stage is a separate projection, so no expensive expression is repeated.
     """
     text = payload_text(value)
     return {
@@ -123,6 +124,7 @@ def type_columns() -> dict[str, Column]:
 
 
 def typed_columns() -> dict[str, Column]:
+    """Type checks of both fields and their values as string and double."""
     product, sales = F.col("_product_v"), F.col("_sales_v")
     ptype, stype = F.col("_ptype"), F.col("_stype")
     sales_text = F.col("_sales_text")
