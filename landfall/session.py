@@ -30,13 +30,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and job-owned tables.
 
-    Taken from ``spark.checkpoint.dir``. Only when the session names none (a
-    local run or a test) is a fresh local folder created and registered.
+    Taken from ``spark.checkpoint.dir``. Only when the session names none and
+    runs in local mode (a local run or a test) is a fresh local folder created
+    and registered; on a cluster a machine-local folder would not be shared,
+    so the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="landfall-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
