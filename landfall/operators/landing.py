@@ -9,10 +9,11 @@ into marker-sealed batches, and reconstructs archives.
 Assigning each notification to "the next marker at or after it" is an as-of
 join. It is done without a window over a whole bucket (one bucket may hold
 most notifications): each marker owns the interval since the previous
-marker, the interval is cut into hour slots, and notifications are joined to
-slots on (bucket, hour) and then filtered by time. Every notification meets
-only the few slots of its own hour, and the slot rows per bucket are bounded
-by the hours the batches span.
+marker (found with :mod:`landfall.operators.ordered`, by day), the interval
+is cut into hour slots, and notifications are joined to slots on (bucket,
+hour) and then filtered by time. Every notification meets only the few slots
+of its own hour, and the slot rows per bucket are bounded by the hours the
+batches span.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import base_name, with_time_suffix
+from landfall.operators.ordered import last_before, next_time
 from landfall.schemas import LANDING_FILE_TABLES, LANDING_PREFIX, MARKER_NAME, MARKER_PATH
 
 DIRECT_CHILD = r"^landing/[^/]+$"
@@ -79,8 +81,8 @@ def assign_to_next_mark(items: DataFrame, marks: DataFrame, key: str = "bucket",
     (no lower bound for the first). Items after the last mark get no mark.
     Output adds ``mark_event_id``, ``mark_ts`` and ``mark_prev_ts``.
     """
-    ordered = Window.partitionBy(key).orderBy(ts, "event_id")
-    bounds = marks.select(key, ts, "event_id").withColumn("_prev", F.lag(ts).over(ordered))
+    bounds = last_before(marks.select(key, ts, "event_id"), [key], ts, "event_id", ts, "_prev",
+                         inclusive=False)
     first_item = items.groupBy(key).agg(F.min(ts).alias("_lo"))
     bounds = bounds.join(first_item, key, "left")
     low = F.least(F.coalesce(F.col("_prev"), F.col("_lo"), F.col(ts)), F.col(ts))
@@ -144,15 +146,13 @@ def file_versions(events: DataFrame, marker_name: str = MARKER_NAME) -> DataFram
     files = distinct_events(events).where(
         ~F.col("is_directory") & F.col("event_type").isin("created", "modified")
         & F.col("name").rlike(DIRECT_CHILD) & (base_name(F.col("name")) != marker_name))
-    per_path = Window.partitionBy("bucket", "name").orderBy("ts", "event_id")
-    sized = files.withColumn("_size", F.last("size_bytes", ignorenulls=True).over(
-        per_path.rowsBetween(Window.unboundedPreceding, 0)))
-    at_ts = sized.groupBy("bucket", "name", "ts").agg(F.max_by("_size", "event_id").alias("_size"))
-    by_time = Window.partitionBy("bucket", "name").orderBy("ts")
-    return at_ts.select("bucket", F.col("name").alias("path"), base_name(F.col("name")).alias("name"),
+    at_ts = files.groupBy("bucket", "name", "ts").agg(
+        F.max_by("size_bytes", F.when(F.col("size_bytes").isNotNull(), F.col("event_id"))).alias("_at_ts"))
+    sized = last_before(at_ts, ["bucket", "name"], "ts", "ts", "_at_ts", "_size")
+    timed = next_time(sized, ["bucket", "name"], "ts", "superseded_at")
+    return timed.select("bucket", F.col("name").alias("path"), base_name(F.col("name")).alias("name"),
                         F.coalesce("_size", F.lit(0)).cast("long").alias("size_bytes"),
-                        F.col("ts").alias("modified_at"),
-                        F.lead("ts").over(by_time).alias("superseded_at"))
+                        F.col("ts").alias("modified_at"), "superseded_at")
 
 
 def staging_triggers(events: DataFrame) -> DataFrame:
