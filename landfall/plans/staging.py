@@ -128,7 +128,7 @@ def stage_folder(spark: SparkSession, landing_dir: str, warehouse: Warehouse, bu
     markers) only when every pending file was staged; otherwise it stays, and
     the next trigger retries only the files still pending.
     """
-    from landfall.plans.loader import CONSUMED_MARKERS, CONSUMED_SCHEMA, _marker_consumed
+    from landfall.plans.loader import CONSUMED_MARKERS, CONSUMED_SCHEMA, marker_consumed
     from landfall.sources import filesystem
     from landfall.sources.landing import list_landing_folder
 
@@ -136,7 +136,7 @@ def stage_folder(spark: SparkSession, landing_dir: str, warehouse: Warehouse, bu
     if not filesystem.exists(spark, marker):
         return StagingRun(started=False)
     marker_status = filesystem.status(spark, marker)
-    if _marker_consumed(warehouse, marker, marker_status):
+    if marker_consumed(warehouse, marker, marker_status):
         return StagingRun(started=False)
     run_time = run_time or datetime.now(timezone.utc)
     run = stage_files(spark, list_landing_folder(spark, landing_dir, bucket, marker_name), warehouse, run_time)
