@@ -28,3 +28,10 @@ def rows_to_json_messages(spark: SparkSession, folder: str) -> DataFrame:
                               T.read_table(spark, folder, T.SHOP_PRODUCTS))
     publish_messages(msgs, feed)
     return spark.read.parquet(feed).select("msg_id", "value")
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish ``(msg_id, value)`` rows to a broker topic (needs the Kafka connector)."""
+    (messages.select(F.col("msg_id").cast("string").alias("key"), "value")
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).save())
