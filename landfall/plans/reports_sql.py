@@ -220,3 +220,31 @@ SELECT l.table_name, l.last_success_at, l.last_success_rows, l.last_failure_at,
           AND (l.last_success_at IS NULL OR r.completed_at > l.last_success_at)) AS failures_since_success
 FROM l
 """
+
+BATCH_COMPLETENESS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM landing_events),
+b AS (SELECT event_id, bucket, ts FROM (
+        SELECT *, row_number() OVER (PARTITION BY bucket, name, generation ORDER BY ts, event_id) AS rn
+        FROM e WHERE name = 'landing/complete.txt' AND NOT is_directory AND generation IS NOT NULL) x
+      WHERE rn = 1),
+bi AS (SELECT *, lag(ts) OVER (PARTITION BY bucket ORDER BY ts, event_id) AS prev_ts FROM b),
+c AS (SELECT bucket, name, ts FROM e
+      WHERE event_type = 'created' AND NOT is_directory AND regexp_matches(name, '^landing/[^/]+$')
+        AND name <> 'landing/complete.txt'),
+j AS (SELECT bi.event_id, c.name FROM bi JOIN c
+        ON c.bucket = bi.bucket AND c.ts <= bi.ts AND (bi.prev_ts IS NULL OR c.ts > bi.prev_ts)),
+m AS (SELECT event_id,
+             list_distinct(list(regexp_extract(name, '[^/]*$')) FILTER (WHERE name IN
+               ('landing/customers.parquet', 'landing/orders.parquet', 'landing/order_items.parquet',
+                'landing/products.parquet'))) AS present,
+             COUNT(DISTINCT name) FILTER (WHERE name NOT IN
+               ('landing/customers.parquet', 'landing/orders.parquet', 'landing/order_items.parquet',
+                'landing/products.parquet')) AS extra_files
+      FROM j GROUP BY event_id)
+SELECT bi.bucket, bi.event_id AS marker_event_id, bi.ts AS marker_ts,
+       CAST(COALESCE(len(m.present), 0) AS INTEGER) AS files_present,
+       list_sort(list_filter(['customers.parquet', 'order_items.parquet', 'orders.parquet', 'products.parquet'],
+                             lambda x: NOT list_contains(COALESCE(m.present, CAST([] AS VARCHAR[])), x))) AS missing,
+       COALESCE(m.extra_files, 0) AS extra_files
+FROM bi LEFT JOIN m ON m.event_id = bi.event_id
+"""
