@@ -248,3 +248,37 @@ SELECT bi.bucket, bi.event_id AS marker_event_id, bi.ts AS marker_ts,
        COALESCE(m.extra_files, 0) AS extra_files
 FROM bi LEFT JOIN m ON m.event_id = bi.event_id
 """
+
+DATED_ARCHIVE_KEEP_BOTH_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM landing_events),
+f AS (SELECT bucket, name, ts, event_id, size_bytes FROM e
+      WHERE NOT is_directory AND event_type IN ('created', 'modified')
+        AND regexp_matches(name, '^landing/[^/]+$') AND regexp_extract(name, '[^/]*$') <> 'complete.txt'),
+v AS (SELECT bucket, name, ts FROM f GROUP BY bucket, name, ts),
+vs AS (SELECT v.bucket, v.name, v.ts,
+              COALESCE((SELECT f2.size_bytes FROM f f2
+                        WHERE f2.bucket = v.bucket AND f2.name = v.name AND f2.ts <= v.ts AND f2.size_bytes IS NOT NULL
+                        ORDER BY f2.ts DESC, f2.event_id DESC LIMIT 1), 0) AS size_bytes,
+              lead(v.ts) OVER (PARTITION BY v.bucket, v.name ORDER BY v.ts) AS superseded_at
+       FROM v),
+t AS (SELECT event_id, bucket, ts FROM e
+      WHERE NOT is_directory AND event_type IN ('created', 'modified', 'moved')
+        AND (CASE WHEN event_type = 'moved' THEN dest_name ELSE name END) = 'landing/complete.txt'),
+staged AS (
+  SELECT vs.*, (SELECT struct_pack(ts := t.ts, id := t.event_id) FROM t
+                WHERE t.bucket = vs.bucket AND t.ts >= vs.ts ORDER BY t.ts, t.event_id LIMIT 1) AS trig
+  FROM vs),
+kept AS (SELECT bucket, regexp_extract(name, '[^/]*$') AS base, size_bytes, trig.ts AS trig_ts, trig.id AS trig_id
+         FROM staged WHERE trig IS NOT NULL AND (superseded_at IS NULL OR trig.ts < superseded_at)),
+named AS (SELECT *, CAST(trig_ts AT TIME ZONE 'UTC' AS DATE) AS archive_date,
+                 row_number() OVER (PARTITION BY bucket, CAST(trig_ts AT TIME ZONE 'UTC' AS DATE), base
+                                    ORDER BY trig_ts, trig_id) AS n
+          FROM kept)
+SELECT bucket, archive_date, base AS name,
+       CASE WHEN n = 1 THEN base
+            WHEN contains(base, '.') THEN regexp_extract(base, '^(.*)\\.[^.]*$', 1) || '_'
+                 || strftime(trig_ts AT TIME ZONE 'UTC', '%H%M%S') || regexp_extract(base, '(\\.[^.]*)$', 1)
+            ELSE base || '_' || strftime(trig_ts AT TIME ZONE 'UTC', '%H%M%S') END AS archived_as,
+       size_bytes
+FROM named
+"""
