@@ -282,3 +282,20 @@ SELECT bucket, archive_date, base AS name,
        size_bytes
 FROM named
 """
+
+INCREMENTAL_FILE_STAGING_SQL = """
+WITH f AS (
+  SELECT * FROM landing_events
+  WHERE NOT is_directory AND event_type IN ('created', 'modified') AND regexp_matches(name, '^landing/[^/]+$'))
+SELECT bucket, regexp_extract(name, '[^/]*$') AS name,
+       COALESCE(arg_max(size_bytes, (ts, event_id)) FILTER (WHERE size_bytes IS NOT NULL), 0) AS size_bytes
+FROM f GROUP BY bucket, f.name
+HAVING regexp_extract(f.name, '[^/]*$') <> 'complete.txt'
+"""
+
+TRUNCATE_TABLES_SQL = """
+SELECT 'customers' AS table_name, CAST(0 AS BIGINT) AS Row_Count, 6 AS column_count
+UNION ALL SELECT 'products', 0, 5
+UNION ALL SELECT 'orders', 0, 6
+UNION ALL SELECT 'order_items', 0, 6
+"""
