@@ -90,3 +90,19 @@ def test_folder_staging_retries_a_failed_file(spark, tmp_path):
     assert not staging.stage_folder(spark, str(landing), wh, "local").started
     staged = sorted(r.name for r in wh.table(staging.STAGED).where(F.col("content").isNotNull()).collect())
     assert staged == ["a.csv", "b.csv", "c.csv"]
+
+
+def test_crlf_csv_files_read_like_lf(spark, tmp_path):
+    configure(spark)
+    lf, crlf = tmp_path / "lf", tmp_path / "crlf"
+    lf.mkdir()
+    crlf.mkdir()
+    for name, lines in FILES.items():
+        (lf / name).write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+        (crlf / name).write_bytes(("\r\n".join(lines) + "\r\n").encode("utf-8"))
+
+    def rows(folder):
+        recs = csv_load.records(csv_file_lines(spark, str(folder))).collect()
+        return sorted((os.path.basename(r.file_name), r.line_no, r.reason, r.sales, r.product_name) for r in recs)
+
+    assert rows(crlf) == rows(lf)
