@@ -1,11 +1,12 @@
-"""Ordered look-backs within a key, split by day so no window holds a whole key.
+"""Ordered look-backs within a key, split by hour so no window holds a whole key.
 
 "The last value before this row" over a key ordered by time is a window
 function, and a window puts all rows of one key in one task. These helpers
-split the work in two levels: a window within each (key, day), and a window
-over one summary row per (key, day) that carries the last value of earlier
-days forward. The second window grows with the number of days, not rows, so
-a key holding most of the rows is spread over its days.
+split the work in two levels: a window within each (key, hour), and a window
+over one summary row per (key, hour) that carries the last value of earlier
+hours forward. The second window grows with the number of hours the key
+spans, not with its rows, so a key holding most of the rows is spread over
+its hours.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ def last_before(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, valu
     """Add ``out``: the last non-null ``value`` among rows of the same keys ordered by
     (``ts``, ``tiebreak``), up to and including the row (or strictly before it)."""
     keys = list(keys)
-    day = "_lb_day"
-    dated = df.withColumn(day, F.to_date(F.col(ts)))
+    day = "_lb_slot"
+    dated = df.withColumn(day, F.date_trunc("hour", F.col(ts)))
     local = Window.partitionBy(*keys, day).orderBy(ts, tiebreak).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
     dated = dated.withColumn("_lb_local", F.last(value, ignorenulls=True).over(local))
@@ -37,8 +38,8 @@ def last_before(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, valu
 def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str) -> DataFrame:
     """Add ``out``: the next larger ``ts`` within the same keys (rows are distinct per ts)."""
     keys = list(keys)
-    day = "_nt_day"
-    dated = df.withColumn(day, F.to_date(F.col(ts)))
+    day = "_nt_slot"
+    dated = df.withColumn(day, F.date_trunc("hour", F.col(ts)))
     dated = dated.withColumn("_nt_local", F.lead(ts).over(Window.partitionBy(*keys, day).orderBy(ts)))
     days = dated.groupBy(*keys, day).agg(F.min(ts).alias("_nt_first"))
     days = days.select(*keys, day, F.lead("_nt_first").over(Window.partitionBy(*keys).orderBy(day)).alias("_nt_next"))
