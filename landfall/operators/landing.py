@@ -9,7 +9,7 @@ into marker-sealed batches, and reconstructs archives.
 Assigning each notification to "the next marker at or after it" is an as-of
 join. It is done without a window over a whole bucket (one bucket may hold
 most notifications): each marker owns the interval since the previous
-marker (found with :mod:`landfall.operators.ordered`, by day), the interval
+marker (found with :mod:`landfall.operators.ordered`, by hour), the interval
 is cut into hour slots, and notifications are joined to slots on (bucket,
 hour) and then filtered by time. Every notification meets only the few slots
 of its own hour, and the slot rows per bucket are bounded by the hours the
