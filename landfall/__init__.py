@@ -16,6 +16,8 @@ Layout:
 * ``plans``      runnable jobs and reports over a folder of input tables.
 * ``streaming``  Structured Streaming jobs (append, dead letters, windows,
   deduplication, running counts, trigger suppression).
+
+``python -m landfall --list`` lists the jobs that run over a tables folder.
 """
 
 __version__ = "0.1.0"
