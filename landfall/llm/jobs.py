@@ -5,14 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import mixing, packing, rules, sharding
+from landfall.llm import mixing, nearest, packing, quality, rules, sharding
 from landfall.llm.encoding import read_tokenizer
 from landfall.llm.text import word_count
 from landfall.sources.tables import DOCUMENTS, read_table
 
+LABELS = "labels"
+EMBEDDINGS = "embeddings"
 SHARDS = 24
 
 
+def grades(labels: DataFrame) -> DataFrame:
+    """Graded ratings: 0 for toxic documents, 1 for others of low quality, 2 for good ones."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1)
+                         .when(F.col("quality") == 1, 2).alias("grade"))
+
+
+def graded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """``docs`` with their expected grade and kept: whether the best grade is the likelier case."""
+    model = quality.train(read_table(spark, tables, DOCUMENTS), grades(read_table(spark, tables, LABELS)))
+    return quality.grade(docs, model).withColumn("kept", F.element_at("tails", -1) >= 0.5)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected grade of every document and whether a corpus of good documents keeps it."""
+    docs = read_table(spark, tables, DOCUMENTS).select("doc_id", "text")
+    return graded(spark, docs, tables).select("doc_id", "kept", "expected_grade", "tails")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = read_table(spark, tables, EMBEDDINGS).select("vec_id", F.col("embedding").alias("vector"))
+    return nearest.top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 24 shards of nearly the same number of bytes, equal texts together."""
     docs = read_table(spark, tables, DOCUMENTS).select("doc_id", "text")

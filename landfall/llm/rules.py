@@ -23,10 +23,11 @@ RULES = {
     "few_words": "n_words < 20",
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "10 * n_dup_lines > 8 * n_lines",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 20 * n_words",
     "upper_case": "2 * n_capitals > word_chars",
+    "stutter": "2 * n_stutters > n_words",
 }
 
 #: Rules that each version of the policy enforces.
@@ -35,7 +36,7 @@ POLICIES = {
     "1": tuple(RULES),
 }
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stutters")
 OWN = ("_text", "_words", "_lines", "_runs", "_placed", "_starts")
 
 
@@ -62,12 +63,14 @@ def ledger(docs: DataFrame) -> DataFrame:
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
-    """Adds the number of words in runs of ``WINDOW_WORDS`` words that occur twice or more in the text.
+    """Adds the number of words equal to the one before, and of words in runs of ``WINDOW_WORDS`` words that occur twice or more in the text.
 
     Runs are compared by 64-bit hashes, built from those of runs half as long.
     """
     runs, step = F.transform("_words", lambda word: F.xxhash64(word)), 1
     docs = docs.withColumn("_runs", runs)
+    next_to = F.zip_with("_runs", F.slice("_runs", 2, F.size("_runs")), lambda a, b: a == b)
+    docs = docs.withColumn("n_stutters", F.size(F.filter(next_to, lambda same: same)).cast("long"))
     while step < WINDOW_WORDS:
         left = F.greatest(F.size("_runs") - step, F.lit(0))
         docs = docs.withColumn("_runs", F.zip_with(F.slice("_runs", 1, left), F.slice("_runs", step + 1, left),
