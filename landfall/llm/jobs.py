@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import mixing, nearest, packing, quality, rules, sharding
+from landfall.llm import mixing, nearest, packing, quality, rules, sharding, surrogates
 from landfall.llm.encoding import read_tokenizer
 from landfall.llm.text import word_count
 from landfall.sources.tables import DOCUMENTS, read_table
@@ -39,6 +39,12 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return nearest.top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def private_data_replaced(spark: SparkSession, tables: str, key: str = "landfall") -> DataFrame:
+    """Every document with surrogates for personal data and secrets; deployments pass a key of their own."""
+    docs = read_table(spark, tables, DOCUMENTS).select("doc_id", "text")
+    return surrogates.replace_private(docs, key).select("doc_id", "text", "n_replaced")
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 24 shards of nearly the same number of bytes, equal texts together."""
     docs = read_table(spark, tables, DOCUMENTS).select("doc_id", "text")

@@ -22,7 +22,9 @@ from landfall.llm.text import REMEMBERED_WORDS, words_of
 
 #: A feature counts if so many of the sampled documents have it.
 LEAST_DOCUMENTS = 4
-STEPS = 150
+STEPS = 600
+#: After so many, features whose weight is 0 are left out.
+SCREENING = 20
 RATE = 0.3
 #: Pulls weights to 0, so that only words that tell something about grades take part.
 SPARSITY = 6e-4
@@ -99,7 +101,12 @@ def fit(rows: list[np.ndarray], grades: np.ndarray) -> Model:
     above = grades[:, None] > np.arange(top)[None, :]
     share = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4)
     thresholds = np.log((1 - share) / share)
-    for _ in range(STEPS):
+    for step_number in range(STEPS):
+        if step_number == SCREENING:
+            telling = weights != 0
+            used = telling[column]
+            column, owner = (np.cumsum(telling) - 1)[column[used]], owner[used]
+            names, weights, past = names[telling], weights[telling], past[telling]
         scores = np.bincount(owner, weights[column], len(rows))
         tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -50, 50)))
         # Likelihood of a grade: the difference of its neighbouring tails.
