@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import mixing, nearest, packing, quality, rules, sharding, surrogates
+from landfall.llm import mixing, near_copies, nearest, packing, quality, repeats, rules, sharding, surrogates, token_files
 from landfall.llm.encoding import read_tokenizer
 from landfall.llm.text import word_count
+from landfall.session import new_workspace
 from landfall.sources.tables import DOCUMENTS, read_table
 
 LABELS = "labels"
 EMBEDDINGS = "embeddings"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 SHARDS = 24
+#: Sources weigh 3, 1 and 2 in turn and share half as many words again as there are.
+MIX = {"weights": (3, 1, 2), "share": 1.5, "most_epochs": 2}
+#: Surrogates follow from this key; deployments set a secret one.
+KEY = "landfall"
 
 
 def grades(labels: DataFrame) -> DataFrame:
@@ -39,10 +47,28 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return nearest.top_scores(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def private_data_replaced(spark: SparkSession, tables: str, key: str = "landfall") -> DataFrame:
-    """Every document with surrogates for personal data and secrets; deployments pass a key of their own."""
+def private_data_replaced(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with surrogates for personal data and secrets."""
     docs = read_table(spark, tables, DOCUMENTS).select("doc_id", "text")
-    return surrogates.replace_private(docs, key).select("doc_id", "text", "n_replaced")
+    return surrogates.replace_private(docs, KEY).select("doc_id", "text", "n_replaced")
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 85% or more between their runs of four words."""
+    return near_copies.near_copies(read_table(spark, tables, DOCUMENTS), words=4, percent=85)
+
+
+def passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier in the corpus."""
+    return repeats.without_repeats(read_table(spark, tables, DOCUMENTS), length=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes word-level token ids of all documents to files and lists what the files hold."""
+    path = f"{new_workspace(spark, 'token-files')}/ids"
+    token_files.write(read_table(spark, tables, DOCUMENTS), read_tokenizer(WORD_TOKENIZER), end_id=1, path=path)
+    return token_files.read(spark.read.parquet(path))
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,7 +83,7 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a mix of 150% of all words takes of each document, in training order."""
     docs = read_table(spark, tables, DOCUMENTS).select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return (mixing.mix(docs, weights=(3, 1, 2), share=1.5, most_epochs=2)
+    return (mixing.mix(docs, **MIX)
             .withColumn("position", F.try_element_at("positions", F.lit(1))).orderBy("position", "doc_id")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"),
                     "source", "positions"))
@@ -74,5 +100,5 @@ def rule_ledger(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as byte-level token ids in sequences of 1024."""
     docs = read_table(spark, tables, DOCUMENTS)
-    return packing.pack(docs, read_tokenizer("byte_bpe_50k.json"), end_id=0, capacity=1024).select(
+    return packing.pack(docs, read_tokenizer(BYTE_TOKENIZER), end_id=0, capacity=1024).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -56,4 +56,4 @@ def shingles(numbers: np.ndarray, size: int) -> np.ndarray:
     out = numbers[:last] + np.uint64(size)
     for i in range(1, size):
         out = mix(out, numbers[i: i + last])
-    return np.unique(out)
+    return np.unique(out >> np.uint64(1))  # the same order as signed integers
