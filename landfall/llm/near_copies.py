@@ -5,7 +5,8 @@ linked sets share many tokens, so they share several among their first ones alre
 either a rare one is among them, or two frequent ones that are neighbours among each set's frequent
 tokens. Sets are therefore indexed by the single rare tokens and by the pairs of neighbouring
 frequent tokens of this extended prefix. Whoever meets at an index key is a candidate and is
-verified on the full sets.
+verified on the full sets. Before that, a shorter prefix rules out the many sets that share too little
+of it with any other.
 
 Only links that join different components matter for the result. So the members of each key are
 compared with one of them first, and with others only where that left several components.
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.components import components
@@ -31,18 +32,34 @@ FREQUENT = 50
 MOST_BROADCAST = 1_000_000
 
 
-def prefix_length(n: int, percent: int) -> int:
-    """Tokens of a set of n within which it shares enough with any linked set.
+def missing(n: int, percent: int) -> int:
+    """Most tokens of a set of n that a linked set can lack."""
+    return n - -(-percent * n // 100)
 
-    A linked set lacks at most ``missing`` of its tokens, and the two differ in at most ``apart``
-    tokens in all. Of ``apart + 2`` shared tokens in a row, two neighbours have none of those between.
+
+def short_prefix(n: int, percent: int) -> int:
+    """First tokens of a set, enough to share ``needed`` of them with the short prefix of any linked set."""
+    return min(n, missing(n, percent) + missing(n, percent) // 2 + 1)
+
+
+def needed(n: Column, percent: int) -> Column:
+    """The same count for the smallest set that can be linked to one of n."""
+    least = F.ceil(n * percent / 100)
+    return F.floor((least - F.ceil(least * percent / 100)) / 2) + 1
+
+
+def long_prefix(n: Column, percent: int) -> Column:
+    """First tokens of a set in which two neighbouring frequent ones are shared with any linked set.
+
+    Linked sets differ in at most ``apart`` tokens, so of ``apart + 2`` shared ones in a row, two have
+    none of the others between.
     """
-    missing, apart = n - -(-percent * n // 100), (100 - percent) * n // percent
-    return min(n, missing + apart + 2)
+    apart = F.floor(n * (100 - percent) / percent)
+    return F.least(n, n - F.ceil(n * percent / 100) + apart + 2).cast("int")
 
 
-def sets_of(docs: DataFrame, words: int, percent: int, what: str) -> DataFrame:
-    """For each text: doc_id, n (tokens), set (a hash of them) and, by ``what``, tokens: none, prefix or all."""
+def sets_of(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
+    """For each text: doc_id, n (tokens), set (a hash of them) and, ``whole``, all tokens or the short prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
@@ -53,16 +70,15 @@ def sets_of(docs: DataFrame, words: int, percent: int, what: str) -> DataFrame:
                     found = shingles(numbers.of(words_of(lowered(text.as_py()))), words)
                     sizes.append(len(found))
                     ids.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1)
-                    if what != "none":
-                        tokens.append(found if what == "all" else found[:prefix_length(len(found), percent)])
-                columns = [part.column(0), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64())]
-                if what != "none":
-                    ends = np.cumsum([0, *map(len, tokens)])
-                    flat = np.concatenate(tokens).view(np.int64)
-                    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "set", "tokens"][: len(columns)])
-
-    schema = "doc_id long, n int, set long" + (", tokens array<long>" if what != "none" else "")
+                    tokens.append(found if whole else found[:short_prefix(len(found), percent)])
+                ends = np.cumsum([0, *map(len, tokens)])
+                flat = np.concatenate(tokens).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
+                    names=["doc_id", "n", "set", "tokens"])
+
+    schema = "doc_id long, n int, set long, tokens array<long>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
@@ -76,31 +92,34 @@ def sendable(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
 
 
-def index(prefixes: DataFrame) -> DataFrame:
-    """Keys of each set that shares any: (key, set, n)."""
-    posts = prefixes.where("n > 0").select("set", "n", F.explode("tokens").alias("token"))
+def possible(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets, each once, that share as much of their short prefix with others as a link takes."""
+    posts = sets.where("n > 0").select("set", "n", F.explode("tokens").alias("token"))
     # Copies have equal sets, so a token is shared if its smallest and largest set differ.
     shared = posts.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token")
-    posts = posts.join(shared, "token").groupBy("token", "set").agg(F.first("n").alias("n")).checkpoint()
-    frequent = posts.groupBy("token").count().where(F.col("count") > FREQUENT).select("token", F.lit(True).alias("frequent"))
-    posts = posts.join(frequent, "token", "left")
-    rare = posts.where("frequent IS NULL").select(F.col("token").alias("key"), "set", "n")
+    found = posts.join(shared, "token").groupBy("set", "token").agg(F.first("n").alias("n"))
+    return found.groupBy("set").agg(F.first("n").alias("n"), F.count("*").alias("shared")).where(
+        F.col("shared") >= needed(F.col("n"), percent)).select("set")
+
+
+def index(full: DataFrame, percent: int) -> DataFrame:
+    """Keys of each set: (key, set, n)."""
+    prefix = F.slice("tokens", F.lit(1), long_prefix(F.col("n"), percent))
+    posts = full.select("set", "n", F.explode(prefix).alias("token"))
+    counts = posts.groupBy("token").count().where("count > 1").select("token", (F.col("count") > FREQUENT).alias("frequent"))
+    posts = posts.join(counts, "token").checkpoint()
     after = F.lead("token").over(Window.partitionBy("set").orderBy("token"))
     pairs = posts.where("frequent").withColumn("after", after).where("after IS NOT NULL").select(
         F.xxhash64("token", "after").alias("key"), "set", "n")
-    return rare.union(pairs)
+    return posts.where("NOT frequent").select(F.col("token").alias("key"), "set", "n").union(pairs)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets whose Jaccard similarity reaches ``percent``, by their full sets."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    firsts = members.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id").checkpoint()
-    full = sets_of(docs.join(sendable(firsts), "doc_id", "left_semi"), words, percent, "all")
     a = full.select(F.col("set").alias("a"), F.col("tokens").alias("a_tokens"))
     b = full.select(F.col("set").alias("b"), F.col("tokens").alias("b_tokens"))
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return (pairs.join(a, "a").join(b, "b")
+    return (pairs.distinct().join(a, "a").join(b, "b")
             .where(100 * both >= percent * (F.size("a_tokens") + F.size("b_tokens") - both)).select("a", "b").checkpoint())
 
 
@@ -113,15 +132,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     one without words has an empty set and links with nothing. Sets are compared as 64-bit hashes.
     """
     shared_dir(docs.sparkSession)
-    members = sets_of(docs, words, percent, "none").checkpoint()
-    keys = index(sets_of(docs, words, percent, "prefix")).checkpoint()
+    sets = sets_of(docs, words, percent, whole=False).checkpoint()
+    members = sets.select("doc_id", "n", "set")
+    firsts = (members.join(possible(sets, percent), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+              .select("doc_id").checkpoint())
+    full = sets_of(docs.join(sendable(firsts), "doc_id", "left_semi"), words, percent, whole=True).checkpoint()
+    keys = index(full, percent).checkpoint()
     fits = F.expr(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
 
     # First every set of a key with the key's smallest set.
     least = keys.groupBy("key").agg(F.min(F.struct("set", "n")).alias("least"))
     pairs = (keys.join(least, "key").select("set", "n", F.col("least.set").alias("other"), F.col("least.n").alias("other_n"))
              .where(fits & (F.col("set") > F.col("other"))).select(F.col("other").alias("a"), F.col("set").alias("b")))
-    links = verified(pairs, docs, members, words, percent)
+    links = verified(pairs, full, percent)
     roots = components(links).checkpoint()
 
     # Then, where a key holds several components, all sets outside its largest one with the others.
@@ -134,7 +157,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     others = placed.select("key", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
     rest = (outside.join(others, "key").where(fits & (F.col("root") != F.col("other_root")))
             .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")))
-    links = links.union(verified(rest, docs, members, words, percent))
+    links = links.union(verified(rest, full, percent))
 
     roots = components(links)
     placed = (members.join(roots.withColumnRenamed("node", "set"), "set", "left")
