@@ -28,8 +28,10 @@ from landfall.session import shared_dir
 
 #: Tokens of more sets than this are frequent.
 FREQUENT = 50
-#: Ids that may be sent to every task; more are joined by shuffling.
-MOST_BROADCAST = 1_000_000
+#: Rows of ids or sketches that may be sent to every task; more are joined by shuffling.
+MOST_BROADCAST = 100_000
+#: Bits of a set's sketch: whether an odd number of its tokens falls on each.
+SKETCH_BITS = 1024
 
 
 def missing(n: int, percent: int) -> int:
@@ -59,26 +61,31 @@ def long_prefix(n: Column, percent: int) -> Column:
 
 
 def sets_of(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
-    """For each text: doc_id, n (tokens), set (a hash of them) and, ``whole``, all tokens or the short prefix."""
+    """For each text: doc_id, n (tokens), set (a hash of them) and, ``whole``, all tokens and a sketch
+    of them or the short prefix alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                sizes, ids, tokens = [], [], []
+                sizes, ids, tokens, sketches = [], [], [], []
                 for text in part.column(1):
                     found = shingles(numbers.of(words_of(lowered(text.as_py()))), words)
                     sizes.append(len(found))
                     ids.append(xxhash.xxh3_64_intdigest(found.tobytes()) >> 1)
                     tokens.append(found if whole else found[:short_prefix(len(found), percent)])
+                    sketches.append((np.bincount(found & np.uint64(SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1).astype(bool)
+                                    if whole else np.zeros(0, bool))
                 ends = np.cumsum([0, *map(len, tokens)])
+                bits = np.packbits(np.concatenate(sketches)).view(np.int64)
                 flat = np.concatenate(tokens).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                    names=["doc_id", "n", "set", "tokens"])
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                     pa.ListArray.from_arrays(pa.array(np.linspace(0, len(bits), len(sizes) + 1), pa.int32()), pa.array(bits))],
+                    names=["doc_id", "n", "set", "tokens", "sketch"])
 
-    schema = "doc_id long, n int, set long, tokens array<long>"
+    schema = "doc_id long, n int, set long, tokens array<long>, sketch array<long>"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
@@ -94,12 +101,12 @@ def sendable(ids: DataFrame) -> DataFrame:
 
 def possible(sets: DataFrame, percent: int) -> DataFrame:
     """The sets, each once, that share as much of their short prefix with others as a link takes."""
-    posts = sets.where("n > 0").select("set", "n", F.explode("tokens").alias("token"))
+    posts = sets.where("n > 0").select("set", F.explode("tokens").alias("token"))
     # Copies have equal sets, so a token is shared if its smallest and largest set differ.
     shared = posts.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token")
-    found = posts.join(shared, "token").groupBy("set", "token").agg(F.first("n").alias("n"))
-    return found.groupBy("set").agg(F.first("n").alias("n"), F.count("*").alias("shared")).where(
-        F.col("shared") >= needed(F.col("n"), percent)).select("set")
+    found = posts.join(shared, "token").distinct().groupBy("set").agg(F.count("*").alias("shared"))
+    sizes = sets.select("set", "n").distinct()
+    return found.join(sizes, "set").where(F.col("shared") >= needed(F.col("n"), percent)).select("set")
 
 
 def index(full: DataFrame, percent: int) -> DataFrame:
@@ -108,6 +115,10 @@ def index(full: DataFrame, percent: int) -> DataFrame:
     posts = full.select("set", "n", F.explode(prefix).alias("token"))
     counts = posts.groupBy("token").count().where("count > 1").select("token", (F.col("count") > FREQUENT).alias("frequent"))
     posts = posts.join(counts, "token").checkpoint()
+    # Linked sets share as many tokens as the long prefix is made for.
+    least = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / percent) + 2
+    enough = posts.groupBy("set", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= least).select("set")
+    posts = posts.join(enough, "set")
     after = F.lead("token").over(Window.partitionBy("set").orderBy("token"))
     pairs = posts.where("frequent").withColumn("after", after).where("after IS NOT NULL").select(
         F.xxhash64("token", "after").alias("key"), "set", "n")
@@ -115,11 +126,21 @@ def index(full: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets whose Jaccard similarity reaches ``percent``, by their full sets."""
+    """Pairs (a, b) of sets whose Jaccard similarity reaches ``percent``, by their full sets.
+
+    Two sets differ in at least as many tokens as their sketches in bits. That rules out most pairs
+    before whole sets are moved.
+    """
+    sketches = sendable(full.select("set", "n", "sketch"))
+    a = sketches.select(F.col("set").alias("a"), F.col("n").alias("a_n"), F.col("sketch").alias("a_sketch"))
+    b = sketches.select(F.col("set").alias("b"), F.col("n").alias("b_n"), F.col("sketch").alias("b_sketch"))
+    apart = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+    pairs = (pairs.distinct().join(a, "a").join(b, "b")
+             .where(apart * (100 + percent) <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b").checkpoint())
     a = full.select(F.col("set").alias("a"), F.col("tokens").alias("a_tokens"))
     b = full.select(F.col("set").alias("b"), F.col("tokens").alias("b_tokens"))
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return (pairs.distinct().join(a, "a").join(b, "b")
+    return (pairs.join(a, "a").join(b, "b")
             .where(100 * both >= percent * (F.size("a_tokens") + F.size("b_tokens") - both)).select("a", "b").checkpoint())
 
 
