@@ -18,13 +18,13 @@ from landfall.session import shared_dir
 #: that long texts without spaces are read once.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\x22']?)(?<![\w+/-])[\w+/-]{8,}+"
+    "secret": r"(?<![\w+/-])(?=[\w+/-]{8})(?<=(?:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\x22']?)[\w+/-]{8,}+"
               r"|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)[0-9a-f]{32,128}+(?!\w)",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
     "card": r"(?<!\w)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3})(?!\w)",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": r"(?<=(?<!\w)(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Г-н|Г-жа)\.? )\p{Lu}\p{L}++",
+    "name": r"(?<!\w)(?=\p{Lu})(?<=(?<!\w)(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Г-н|Г-жа)\.? )\p{Lu}\p{L}++",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: Texts without these hold no entity.
