@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from landfall.schemas import SALES_CSV_COLUMNS
 
-FIELD_TOKEN = r',("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)(?:"(.*))?$'
+FIELD_TOKEN = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+_QUOTED = r'^"((?:[^"]++|"")*+)(?:"(.*))?\z'
 
 # row_id: optionally signed digits with optional surrounding blanks, 64-bit.
-ROW_ID_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+ROW_ID_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 # sales: optionally signed digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 WRONG_WIDTH = "wrong field count"
 BAD_ROW_ID = "row_id is not a 64-bit integer"

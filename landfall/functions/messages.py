@@ -38,7 +38,7 @@ ERRORS = [INVALID_UTF8, MALFORMED_JSON, NOT_AN_OBJECT, MISSING_FIELD, INVALID_TY
 
 # A string field counts as a decimal number when it is an optionally signed
 # run of digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # JSON white space before the first character of the value; a blank text.
 _OBJECT_START = r"^[ \t\n\r]*\{"

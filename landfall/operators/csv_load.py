@@ -30,9 +30,13 @@ def quarantined(recs: DataFrame) -> DataFrame:
     return recs.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
+#: How the error of a strict load begins.
+INVALID_RECORD = "invalid sales record at "
+
+
 def strict_rows(recs: DataFrame) -> DataFrame:
     """Typed rows that make the job fail on the first invalid record it meets."""
-    failure = F.raise_error(F.concat(F.lit("invalid sales record at "), F.col("file_name"),
+    failure = F.raise_error(F.concat(F.lit(INVALID_RECORD), F.col("file_name"),
                                      F.lit(":"), F.col("line_no").cast("string"),
                                      F.lit(" ("), F.col("reason"), F.lit(")")))
     guarded = F.when(F.col("reason").isNull(), F.col("row_id")).otherwise(failure.cast("long"))
@@ -70,7 +74,7 @@ def resend_dedup(recs: DataFrame) -> DataFrame:
 
 
 # Order dates: month/day/four-digit year, one or two digit month and day.
-_ORDER_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_ORDER_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def order_day(text):

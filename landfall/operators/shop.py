@@ -187,9 +187,10 @@ def customer_latest_view(customers: DataFrame) -> DataFrame:
         normalise_region(F.col("region")).alias("region"),
         "signup_date", "is_premium")
     filled = sum(F.col(c).isNotNull().cast("int") for c in ["name", "email", "region", "signup_date", "is_premium"])
-    rank = F.struct(filled.alias("_filled"), F.col("signup_date").alias("_date"),
-                    F.negative(F.coalesce(F.length("email"), F.lit(0))).alias("_e"))
     row = F.struct("name", "email", "region", "signup_date", "is_premium")
+    # Remaining ties go by the row itself, so the order of the input never matters.
+    rank = F.struct(filled.alias("_filled"), F.col("signup_date").alias("_date"),
+                    F.negative(F.coalesce(F.length("email"), F.lit(0))).alias("_e"), row.alias("_row"))
     best = cleaned.groupBy("customer_id").agg(F.max_by(row, rank).alias("_r"),
                                               F.count(F.lit(1)).alias("source_rows"))
     return best.select("customer_id", "_r.*", "source_rows")

@@ -46,7 +46,9 @@ def load_sales_csv(lines: DataFrame, warehouse: Warehouse, strict: bool = True)
         try:
             written = warehouse.append(SALES, csv_load.strict_rows(recs))
         except (Py4JJavaError, PySparkException) as exc:
-            return CsvLoadReport(valid=0, quarantined=0, failed=True, error=str(exc).splitlines()[0])
+            if csv_load.INVALID_RECORD not in str(exc):
+                raise
+            return CsvLoadReport(valid=0, quarantined=0, failed=True, error=str(exc))
         return CsvLoadReport(valid=written, quarantined=0)
     warehouse.create_if_missing(QUARANTINE, CSV_QUARANTINE)
     valid = warehouse.append(SALES, csv_load.valid_rows(recs))

@@ -2,7 +2,9 @@ import collections
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.functions.text import split_lines
 from landfall.plans import text_export
 from tests.conftest import tables
 
@@ -10,9 +12,8 @@ from tests.conftest import tables
 def _lines(text):
     if text is None or text == "":
         return []
-    if text.endswith("\n"):
-        text = text[:-1]
-    return [p[:-1] if p.endswith("\r") else p for p in text.split("\n")]
+    *ended, last = text.split("\n")
+    return [p[:-1] if p.endswith("\r") else p for p in ended] + ([last] if last else [])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -21,3 +22,9 @@ def test_upper_case_export_matches_python(spark, scale):
     want = collections.Counter(line.upper() for d in docs for line in _lines(d["text"]))
     got = collections.Counter(r.value for r in text_export.text_uppercase_export(spark, tables(scale)).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("text,lines", [("a\n\n", ["a", ""]), ("b\r", ["b\r"]), ("a\r\r\nb", ["a\r", "b"]), ("\n", [""]), ("", [])])
+def test_line_ends(spark, text, lines):
+    frame = spark.createDataFrame([(text,)], "text string")
+    assert frame.select(split_lines(F.col("text"))).first()[0] == lines == _lines(text)
