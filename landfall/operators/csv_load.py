@@ -17,9 +17,18 @@ from landfall.schemas import SALES_CSV_COLUMNS
 
 def records(lines: DataFrame) -> DataFrame:
     """Non-header, non-empty lines with typed columns and a rejection reason."""
-    body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    parsed = body.withColumn("_fields", C.split_fields(F.col("line")))
-    return parsed.withColumns(C.record_columns(F.col("_fields"))).drop("_fields")
+    return _parsed(lines.where((F.col("line_no") > 1) & (F.col("line") != "")))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Adds the typed columns and the reason, with each line split once.
+
+    They come out of a one-row generator, so filters on them stay above it. Pushed below, a filter
+    would split the line again for every column that it mentions.
+    """
+    split = lines.withColumn("_fields", C.split_fields(F.col("line")))
+    record = F.struct(*[value.alias(name) for name, value in C.record_columns(F.col("_fields")).items()])
+    return split.select(*lines.columns, F.inline(F.array(record)))
 
 
 def valid_rows(recs: DataFrame) -> DataFrame:
@@ -45,17 +54,12 @@ def strict_rows(recs: DataFrame) -> DataFrame:
 
 def rows_per_file(lines: DataFrame) -> DataFrame:
     """Per file: all lines, blank lines after line 1, valid and invalid records."""
-    recs = records(lines)
-    per_file_records = recs.groupBy("file_name").agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("invalid"))
-    per_file_lines = lines.groupBy("file_name").agg(
+    body, blank = F.col("line_no") > 1, F.col("line") == ""
+    return _parsed(lines.select("file_name", "line_no", "line")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when((F.col("line_no") > 1) & (F.col("line") == ""), 1)).alias("blank"))
-    return (per_file_lines.join(per_file_records, "file_name", "left")
-            .select("file_name", "lines", "blank",
-                    F.coalesce("valid", F.lit(0)).alias("valid"),
-                    F.coalesce("invalid", F.lit(0)).alias("invalid")))
+        F.count(F.when(body & blank, 1)).alias("blank"),
+        F.count(F.when(body & ~blank & F.col("reason").isNull(), 1)).alias("valid"),
+        F.count(F.when(body & ~blank & F.col("reason").isNotNull(), 1)).alias("invalid"))
 
 
 def resend_dedup(recs: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Dated archives of landing files.
 
-An archived data file is rewritten by Spark tasks as a Parquet copy under
-``<root>/<date>/<run_id>/<file name>``; small control files (the marker) are
-copied as they are. Every archived file is recorded in the warehouse's
-``archive_index`` table. Earlier copies are never deleted:
+An archived data file is the table version that was loaded from it: versions
+are never changed or deleted, so the archive holds exactly what was loaded and
+no second copy is written. Small control files (the marker) are copied to
+``<root>/<date>/<run_id>/<file name>``. Every archived file is recorded with its
+location in the warehouse's ``archive_index`` table. Earlier files stay:
 
 * **replace** policy: the archive of a date is the set of files recorded by
   the latest run that archived that date, so a second batch on the same day
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.warehouse import Version, Warehouse
 from landfall.sources import filesystem
 
 ARCHIVE_INDEX = "archive_index"
@@ -36,15 +37,12 @@ ARCHIVE_INDEX_SCHEMA = T.StructType([
 
 
 def archive_batch(spark: SparkSession, warehouse: Warehouse, root: str, run_id: str, run_date,
-                  data_files: dict[str, DataFrame], control_files: dict[str, str],
+                  data_files: dict[str, Version], control_files: dict[str, str],
                   archived_at: datetime) -> None:
     """Archive one batch under ``run_date`` (replace policy)."""
     folder = f"{root.rstrip('/')}/{run_date.isoformat()}/{run_id}"
-    rows = []
-    for name, df in data_files.items():
-        target = f"{folder}/{name}"
-        count = warehouse_copy(df, target)
-        rows.append((run_date, name, name, count, run_id, target, archived_at))
+    rows = [(run_date, name, name, loaded.rows, run_id, loaded.location, archived_at)
+            for name, loaded in data_files.items()]
     for name, source in control_files.items():
         target = f"{folder}/{name}"
         filesystem.copy_file(spark, source, target)
@@ -53,13 +51,6 @@ def archive_batch(spark: SparkSession, warehouse: Warehouse, root: str, run_id:
     warehouse.append(ARCHIVE_INDEX, spark.createDataFrame(rows, ARCHIVE_INDEX_SCHEMA))
 
 
-def warehouse_copy(df: DataFrame, target: str) -> int:
-    from pyspark.sql import Observation
-    obs = Observation(f"archive_{abs(hash(target))}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
-    return int(obs.get.get("rows", 0))
-
-
 def current_archive(warehouse: Warehouse) -> DataFrame:
     """Archived files per date under the replace policy (latest run of each date)."""
     index = warehouse.table(ARCHIVE_INDEX)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def _check(name: str) -> str:
     return name
 
 
+class Version(NamedTuple):
+    """One content of a replaceable table; its folder is never changed or deleted."""
+
+    location: str
+    rows: int
+
+
 class Warehouse:
     """Tables of one database whose data lives under ``root``."""
 
@@ -78,13 +86,17 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
                        f"SELECT * FROM parquet.`{version}`")
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Replace the table's content with ``df`` as one switch; returns rows written."""
+    def publish(self, name: str, df: DataFrame) -> Version:
+        """Replace the table's content with ``df`` as one switch; returns the version written."""
         version = self._version_path(name)
         obs = Observation(f"replace_{name}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
         self._switch(name, version)
-        return int(obs.get.get("rows", 0))
+        return Version(version, int(obs.get.get("rows", 0)))
+
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Like :meth:`publish`; returns rows written."""
+        return self.publish(name, df).rows
 
     def create_replaceable(self, name: str, schema: StructType) -> None:
         """Create an empty replaceable table; fails if the name is taken."""
