@@ -7,13 +7,9 @@ trigger events, rebuilds the folder listing at any moment, groups data files
 into marker-sealed batches, and reconstructs archives.
 
 Assigning each notification to "the next marker at or after it" is an as-of
-join. It is done without a window over a whole bucket (one bucket may hold
-most notifications): each marker owns the interval since the previous
-marker (found with :mod:`landfall.operators.ordered`, by hour), the interval
-is cut into hour slots, and notifications are joined to slots on (bucket,
-hour) and then filtered by time. Every notification meets only the few slots
-of its own hour, and the slot rows per bucket are bounded by the hours the
-batches span.
+join. Notifications and markers are put in one order and the next marker is
+carried back, hour by hour (:mod:`landfall.operators.ordered`), since one
+bucket may hold most notifications.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import base_name, with_time_suffix
-from landfall.operators.ordered import last_before, next_time
+from landfall.operators.ordered import first_from, last_before, next_time
 from landfall.schemas import LANDING_FILE_TABLES, LANDING_PREFIX, MARKER_NAME, MARKER_PATH
 
 DIRECT_CHILD = r"^landing/[^/]+$"
@@ -76,27 +72,14 @@ def assign_to_next_mark(items: DataFrame, marks: DataFrame, key: str = "bucket",
                         ts: str = "ts", prefix: str = "mark_") -> DataFrame:
     """Attach to every item the first mark (by ts, then id) at or after it.
 
-    ``marks`` needs ``key``, ``ts`` and ``event_id``. An item belongs to mark k
-    when ``prev_ts < item.ts <= mark_ts``, prev being mark k-1 of the same key
-    (no lower bound for the first). Items after the last mark get no mark.
-    Output adds ``mark_event_id``, ``mark_ts`` and ``mark_prev_ts``.
+    ``marks`` needs ``key``, ``ts`` and ``event_id``. Output adds ``mark_event_id`` and ``mark_ts``,
+    null for items after the last mark and for those without a key.
     """
-    bounds = last_before(marks.select(key, ts, "event_id"), [key], ts, "event_id", ts, "_prev",
-                         inclusive=False)
-    first_item = items.groupBy(key).agg(F.min(ts).alias("_lo"))
-    bounds = bounds.join(first_item, key, "left")
-    low = F.least(F.coalesce(F.col("_prev"), F.col("_lo"), F.col(ts)), F.col(ts))
-    slots = bounds.select(
-        key, F.col("event_id").alias(f"{prefix}event_id"), F.col(ts).alias(f"{prefix}ts"),
-        F.col("_prev").alias(f"{prefix}prev_ts"),
-        F.explode(F.sequence(F.date_trunc("hour", low), F.date_trunc("hour", F.col(ts)),
-                             F.expr("INTERVAL 1 HOUR"))).alias("_slot"))
-    keyed = items.withColumn("_slot", F.date_trunc("hour", F.col(ts)))
-    cond = ((keyed[key] == slots[key]) & (keyed["_slot"] == slots["_slot"])
-            & (keyed[ts] <= slots[f"{prefix}ts"])
-            & (slots[f"{prefix}prev_ts"].isNull() | (keyed[ts] > slots[f"{prefix}prev_ts"])))
-    joined = keyed.join(slots, cond, "left")
-    return joined.drop(slots[key]).drop(slots["_slot"]).drop(keyed["_slot"])
+    mark = F.struct(F.col(ts).alias("ts"), F.col("event_id").alias("event_id"))
+    rows = items.select(key, ts, F.struct(*items.columns).alias("_item")).unionByName(
+        marks.where(F.col(key).isNotNull()).select(key, ts, mark.alias("_mark")), allowMissingColumns=True)
+    found = first_from(rows, [key], ts, "_mark", "_next").where(F.col("_item").isNotNull())
+    return found.select("_item.*", F.col("_next.event_id").alias(f"{prefix}event_id"), F.col("_next.ts").alias(f"{prefix}ts"))
 
 
 def batch_completeness(events: DataFrame) -> DataFrame:

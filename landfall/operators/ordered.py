@@ -45,3 +45,21 @@ def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str) -> DataFram
     days = days.select(*keys, day, F.lead("_nt_first").over(Window.partitionBy(*keys).orderBy(day)).alias("_nt_next"))
     joined = dated.join(days, [*keys, day], "left")
     return joined.withColumn(out, F.coalesce("_nt_local", "_nt_next")).drop(day, "_nt_local", "_nt_next")
+
+
+def first_from(df: DataFrame, keys: Sequence[str], ts: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the first non-null ``value`` of the same keys whose ``ts`` is the row's or later.
+
+    Values of one ``ts`` count in their own order.
+    """
+    keys, slot = list(keys), "_ff_slot"
+    back = F.last(value, ignorenulls=True)
+    dated = df.withColumn(slot, F.date_trunc("hour", F.col(ts)))
+    local = Window.partitionBy(*keys, slot).orderBy(F.col(ts).desc(), F.col(value).desc_nulls_last())
+    dated = dated.withColumn("_ff_local", back.over(local.rowsBetween(Window.unboundedPreceding, 0)))
+    hours = dated.groupBy(*keys, slot).agg(F.min_by(
+        value, F.when(F.col(value).isNotNull(), F.struct(ts, value))).alias(value))
+    later = Window.partitionBy(*keys).orderBy(F.col(slot).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*keys, slot, back.over(later).alias("_ff_carry"))
+    return (dated.join(hours, [*keys, slot], "left").withColumn(out, F.coalesce("_ff_local", "_ff_carry"))
+            .drop(slot, "_ff_local", "_ff_carry"))
