@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ LEAST_WORDS = 3
 CHUNK_BYTES = 8 << 20
 #: Chunks whose questions make up one group of values.
 CHUNKS_PER_GROUP = 16
+#: Chunks that one task can number.
+CHUNKS_PER_TASK = 1 << 32
 
 CHUNKS = "chunk long, content binary"
 QUESTIONS = "part int, chunk long, keys binary, docs binary"
@@ -40,14 +43,15 @@ KEPT = "doc_id long, n_words long, n_removed long, kept string"
 
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of many documents each, named by their first doc_id."""
+    """Rows of many documents each, named by the task's number and a running one."""
     options = pa.ipc.IpcWriteOptions(compression="zstd")
+    name = TaskContext.get().partitionId() * CHUNKS_PER_TASK
 
-    def pack(part: pa.RecordBatch) -> pa.RecordBatch:
+    def pack(name: int, part: pa.RecordBatch) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
             writer.write_batch(part)
-        return pa.RecordBatch.from_arrays([part.column(0)[:1], pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+        return pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
                                           names=["chunk", "content"])
 
     for batch in batches:
@@ -55,8 +59,8 @@ def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         while start < batch.num_rows:
             end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + CHUNK_BYTES, side="right")) - 1)
-            yield pack(batch.slice(start, end - start))
-            start = end
+            yield pack(name, batch.slice(start, end - start))
+            start, name = end, name + 1
 
 
 class Chunk:
@@ -142,7 +146,8 @@ def answered(asked: pd.DataFrame) -> pd.DataFrame:
     every = np.concatenate(keys)
     owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
     docs = np.frombuffer(b"".join(asked["docs"]), np.int64)
-    order = np.lexsort((docs, every)) if len(docs) else np.argsort(every, kind="stable")
+    # Of equal doc_ids, the one in the chunk of the smaller name is the earlier for all keys alike.
+    order = np.lexsort((asked["chunk"].to_numpy()[owner], docs, every)) if len(docs) else np.argsort(every, kind="stable")
     same = every[order][1:] == every[order][:-1]
     told = np.zeros(len(every), bool)
     told[order[1:]] = same
@@ -157,8 +162,9 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     ``docs`` has doc_id and text; other columns are left out. A window is ``length`` words in a row
     of one document. Every word of a window is removed if the same words already start earlier: in
-    a document of smaller doc_id, or before in the same one. Windows are judged on the texts as
-    they came. A null text has no words. Windows are compared as 64-bit hashes.
+    a document of smaller doc_id, or before in the same one. A null doc_id comes before all others,
+    and rows of equal doc_id follow each other in the order they are read. Windows are judged on the
+    texts as they came. A null text has no words. Windows are compared as 64-bit hashes.
     """
     spark = docs.sparkSession
     path = f"{new_workspace(spark, 'repeats')}/chunks"

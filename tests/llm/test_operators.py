@@ -136,6 +136,18 @@ def test_repeats_match_python(docs, empty):
     assert repeats.without_repeats(empty, 20).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_repeats_keep_one_of_equal_ids_in_several_chunks(spark, monkeypatch, doc_id):
+    monkeypatch.setattr(repeats, "CHUNKS_PER_GROUP", 1)
+    text = " ".join(f"w{i}" for i in range(3000))
+    other = " ".join(f"v{i}" for i in range(3000))
+    rows = [(doc_id, text), (8, other), (doc_id, text), (8, other), (doc_id, "alone"), (9, text)]
+    # Each row is in a chunk of its own.
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    found = [(r.doc_id, r.kept) for r in repeats.without_repeats(table, 20).collect()]
+    assert sorted(found, key=str) == sorted([(doc_id, text), (doc_id, ""), (doc_id, "alone"), (8, other), (8, ""), (9, "")], key=str)
+
+
 def test_surrogates_are_consistent(spark, empty):
     texts = ["Write to ann.lee@mail.example.com or ANN.LEE@mail.example.com, +1 (555) 010-0199.",
              "Mrs Ivanova, 10.1.2.3, password=abcdef0123 ann.lee@mail.example.com", None, "", "Version 2.0 of nothing"]
