@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 
 from landfall.session import shared_dir
 
+#: A name's word of two letters or more, as Smith, O'Brien and Smith-Jones.
+WORD = r"\p{Lu}(?:\p{L}++|[\x27’]\p{Lu}\p{L}++)(?:[\x27’-]\p{Lu}\p{L}++)*+"
+#: Phones without a country code: 555-123-4567, 1 555 123 4567, 020 7946 0958, 030/1234567.
+PLAIN_PHONE = r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5}"
 #: Pattern of each type, in order of precedence where several match. Each starts at a boundary, so
 #: that long texts without spaces are read once.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<![\w+/-])(?=[\w+/-]{8})(?<=(?:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\x22']?)[\w+/-]{8,}+"
-              r"|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)[0-9a-f]{32,128}+(?!\w)",
+    "secret": r"(?<![\w+/-])(?=[\w+/-]{8})(?<=(?i:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\x22']?)[\w+/-]{8,}+"
+              r"|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)[0-9a-fA-F]{32,128}+(?!\w)",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
+    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)"
+             rf"|(?<!\w)(?<!\d[ .-])(?:{PLAIN_PHONE})(?![ .-]?\d|\w)",
     "card": r"(?<!\w)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3})(?!\w)",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": r"(?<!\w)(?=\p{Lu})(?<=(?<!\w)(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Г-н|Г-жа)\.? )\p{Lu}\p{L}++",
+    "name": r"(?<!\w)(?=\p{Lu})(?<=(?<!\w)(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señor|Señora|Г-н|Г-жа)\.? )"
+            rf"(?:\p{{Lu}}\.? )*+{WORD}(?: (?:\p{{Lu}}\.? )*+{WORD})*+",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: Texts without these hold no entity.
-HINT = r"[0-9@]|(?:password|passwd|secret|token|api_?key) ?[=:]|(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señora?|Г-н|Г-жа)\.? "
+HINT = r"[0-9@]|(?i:password|passwd|secret|token|api_?key) ?[=:]|(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señora?|Г-н|Г-жа)\.? "
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 
 #: Documents with surrogates of a second choice are sent to all tasks up to this number.
@@ -40,16 +46,26 @@ def kind_of(entity: Column) -> Column:
     kind = F.lit("secret")
     for name in ("name", "number", "card", "phone", "address", "email"):
         # What surrounds an entity is gone here, so only its own form is compared.
-        form = {"name": r"^\p{Lu}\p{L}+$", "number": r"^\d{3}-\d{2}-\d{4}$", "card": r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}$",
-                "phone": r"^\+|^\(", "address": r"^\d{1,3}(?:\.\d{1,3}){3}$", "email": "@"}[name]
+        form = {"name": f"^{WORD}$", "number": r"^\d{3}-\d{2}-\d{4}$", "card": r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}$",
+                "phone": rf"^\+|^\(|^(?:{PLAIN_PHONE})$", "address": r"^\d{1,3}(?:\.\d{1,3}){3}$", "email": "@"}[name]
         kind = F.when(F.rlike(entity, F.lit(form)), name).otherwise(kind)
     return kind
 
 
+def parts(entity: Column) -> Column:
+    """A full name's words, each an entity of its own, so that Mr John Smith and Mr Smith agree; others whole."""
+    return F.when(F.rlike(entity, F.lit(r"^\p{Lu}.* ")), F.split(entity, " ")).otherwise(F.array(entity))
+
+
+def is_initial(entity: Column) -> Column:
+    """Whether a name's word is a single letter, which stays."""
+    return F.rlike(entity, F.lit(r"^\p{Lu}\.?$"))
+
+
 def identity(entity: Column) -> Column:
     """The same for all spellings of an entity: letters in lower case, numbers without separators."""
     bare = F.regexp_replace(entity, r"[^0-9]", "")
-    return F.when(F.rlike(entity, F.lit(r"^[+(\d][\d ()-]*$")), bare).otherwise(F.lower(entity))
+    return F.when(F.rlike(entity, F.lit(r"^[+(\d][\d ()/-]*$|^[+(]|^(?:1\.)?\d{3}\.\d{3}\.\d{4}$")), bare).otherwise(F.lower(entity))
 
 
 def number_at(digest: Column, at: Column) -> Column:
@@ -59,7 +75,7 @@ def number_at(digest: Column, at: Column) -> Column:
 
 def filled(entity: Column, digest: Column, keep_last: Column) -> Column:
     """The entity with each digit and letter replaced by one of its kind; the rest stays."""
-    hexadecimal = F.rlike(entity, F.lit("^[0-9a-f]+$"))
+    hexadecimal = F.rlike(entity, F.lit("^(?:[0-9a-f]+|[0-9A-F]+)$"))
 
     def character(c: Column, n: Column) -> Column:
         value, small = number_at(digest, n), F.lower(c)
@@ -137,8 +153,8 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     none = F.array().cast("array<string>")
     docs = docs.drop("n_replaced", *OWN).withColumn("_found", F.coalesce(F.when(
         F.rlike(text, F.lit(HINT)), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))), none))
-    mentions = docs.where(F.size("_found") > 0).select("doc_id", F.explode("_found").alias("entity")).select(
-        "doc_id", identity(F.col("entity")).alias("id"))
+    mentions = docs.where(F.size("_found") > 0).select("doc_id", F.explode(F.flatten(F.transform("_found", parts))).alias("entity")).where(
+        ~is_initial(F.col("entity"))).select("doc_id", identity(F.col("entity")).alias("id"))
     later = choices(mentions.select("id").distinct(), key)
     hits = (mentions.join(later, "id").distinct().groupBy(F.col("doc_id").alias("_doc"))
             .agg(F.map_from_entries(F.collect_set(F.struct("id", "choice"))).alias("_choices")).checkpoint())
@@ -146,9 +162,12 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     hits = F.broadcast(hits) if hits.count() <= MOST_BROADCAST else hits
     chosen = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
 
-    def replaced(before: Column, entity: Column) -> Column:
+    def part_replaced(entity: Column) -> Column:
         choice = F.coalesce(F.try_element_at("_choices", identity(entity)), F.lit(0))
-        return F.concat(before, F.coalesce(surrogate(entity, key, choice), F.lit("")))
+        return F.when(is_initial(entity), entity).otherwise(surrogate(entity, key, choice))
+
+    def replaced(before: Column, entity: Column) -> Column:
+        return F.concat(before, F.coalesce(F.array_join(F.transform(parts(entity), part_replaced), " "), F.lit("")))
 
     rewritten = F.array_join(F.zip_with(F.split(text, ANY), "_found", replaced), "")
     return (chosen.withColumn("text", F.when(F.size("_found") > 0, rewritten).otherwise(text))

@@ -161,6 +161,26 @@ def test_surrogates_are_consistent(spark, empty):
     assert surrogates.replace_private(empty, "k").count() == 0
 
 
+# Credentials, numbers and people made up for the test.
+@pytest.mark.parametrize("text, private", [
+    ('TOKEN = "0A1B2C3D4E5F60718293A4B5C6D7E8F901234567"', ["0A1B2C3D4E5F60718293A4B5C6D7E8F901234567"]),
+    ("see 0A1B2C3D4E5F60718293A4B5C6D7E8F901234567", ["0A1B2C3D4E5F60718293A4B5C6D7E8F901234567"]),
+    ("PASSWORD=hunterhunter", ["hunterhunter"]), ("Api_Key: hunterhunter", ["hunterhunter"]),
+    ("call 555-123-4567.", ["555-123-4567"]), ("call 1 555 123 4567 now", ["555 123 4567"]), ("555.123.4567", ["555.123.4567"]),
+    ("(555) 123.4567", ["123.4567"]), ("020 7946 0958", ["7946"]), ("030/1234567", ["1234567"]),
+    ("Mr John Smith's dog", ["John", "Smith"]), ("Dr. J. R. Miller-Jones left", ["Miller", "Jones"]), ("Mrs O'Brien", ["Brien"])])
+def test_private_forms_are_replaced(spark, text, private):
+    row = surrogates.replace_private(spark.createDataFrame([(1, text)], "doc_id long, text string"), "k").first()
+    assert row.n_replaced == 1 and len(row.text) == len(text) and not any(part in row.text for part in private)
+
+
+def test_full_names_agree_with_last_names(spark):
+    texts = ["Mr John Smith came", "Mr Smith came", "1.2.3.4 and 2001-555-123-4567 and pages 100-2000"]
+    found = [r.text for r in surrogates.replace_private(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    assert found[0].split()[2] == found[1].split()[1] and found[2].endswith(texts[2][7:])
+
+
 def test_classifier_on_held_out_texts(spark, empty):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(300)]
