@@ -62,10 +62,11 @@ def is_initial(entity: Column) -> Column:
     return F.rlike(entity, F.lit(r"^\p{Lu}\.?$"))
 
 
-def identity(entity: Column) -> Column:
+def identity(entity: Column, kind: Column) -> Column:
     """The same for all spellings of an entity: letters in lower case, numbers without separators."""
-    bare = F.regexp_replace(entity, r"[^0-9]", "")
-    return F.when(F.rlike(entity, F.lit(r"^[+(\d][\d ()/-]*$|^[+(]|^(?:1\.)?\d{3}\.\d{3}\.\d{4}$")), bare).otherwise(F.lower(entity))
+    # Two letters have lower-case forms that depend on their place or take two characters.
+    return (F.when(kind.isin("phone", "card", "number"), F.regexp_replace(entity, r"[^0-9]", ""))
+            .otherwise(F.translate(F.lower(entity), "ς\u0307", "σ")))
 
 
 def number_at(digest: Column, at: Column) -> Column:
@@ -73,9 +74,9 @@ def number_at(digest: Column, at: Column) -> Column:
     return F.conv(F.substring(digest, 2 * (at % 64) + 1, F.lit(2)), 16, 10).cast("int")
 
 
-def filled(entity: Column, digest: Column, keep_last: Column) -> Column:
+def filled(entity: Column, kind: Column, digest: Column) -> Column:
     """The entity with each digit and letter replaced by one of its kind; the rest stays."""
-    hexadecimal = F.rlike(entity, F.lit("^(?:[0-9a-f]+|[0-9A-F]+)$"))
+    hexadecimal, keep_last = (kind == "secret") & F.rlike(entity, F.lit("^[0-9a-fA-F]+$")), kind == "name"
 
     def character(c: Column, n: Column) -> Column:
         value, small = number_at(digest, n), F.lower(c)
@@ -97,31 +98,36 @@ def filled(entity: Column, digest: Column, keep_last: Column) -> Column:
                     F.when(keep_last, F.right(entity, F.lit(1))).otherwise(""))
 
 
-def surrogate(entity: Column, key: str, choice: Column) -> Column:
-    """The entity's replacement of the given choice; choices count from 0."""
+def surrogate(entity: Column, kind: Column, key: str, choice: Column) -> Column:
+    """The entity's replacement of the given choice; choices count from 0.
+
+    That of the entity's identity is the identity of that of the entity.
+    """
     def digest_of(value: Column) -> Column:
         return F.sha2(F.concat(F.lit(key), value, F.lit("#"), choice.cast("string")), 512)
 
-    kind, digest = kind_of(entity), digest_of(identity(entity))
+    digest = digest_of(identity(entity, kind))
     local, domain = F.substring_index(entity, "@", 1), F.lower(F.substring_index(entity, "@", -1))
     # People of one domain still share one; it belongs to the names reserved for examples.
     provider = F.translate(F.substring(F.sha2(F.concat(F.lit(key), domain), 256), 1, 10), "0123456789", "ghijklmnop")
     octets = [number_at(digest, F.lit(i)).cast("string") for i in range(1, 4)]
-    return (F.when(kind == "email", F.concat(filled(local, digest, F.lit(False)), F.lit("@"), provider, F.lit(".example.com")))
+    return (F.when(kind == "email", F.concat(filled(local, kind, digest), F.lit("@"), provider, F.lit(".example.com")))
             .when(kind == "address", F.concat_ws(".", (number_at(digest, F.lit(0)) % 223 + 1).cast("string"), *octets))
-            .otherwise(filled(entity, digest, kind == "name")))
+            .otherwise(filled(entity, kind, digest)))
 
 
 def choices(entities: DataFrame, key: str) -> DataFrame:
-    """Entities (id) whose first choice of surrogate is taken, with the choice that is free.
+    """Entities (kind, id) whose first choice of surrogate is taken, with the choice that is free.
 
     Each round gives a surrogate to the smallest entity that wants it, unless it is itself an
     entity of the corpus; the others go on to their next choice.
     """
     def wanting(ids: DataFrame, choice: int) -> DataFrame:
-        return ids.select("id", F.lit(choice).alias("choice"), identity(surrogate(F.col("id"), key, F.lit(choice))).alias("wanted"))
+        kind = F.col("kind")
+        return ids.select("kind", "id", F.lit(choice).alias("choice"),
+                          identity(surrogate(F.col("id"), kind, key, F.lit(choice)), kind).alias("wanted"))
 
-    real = entities.select(F.col("id").alias("wanted"))
+    real = entities.select(F.col("id").alias("wanted")).distinct()
     open_ids, given, settled = entities, None, None
     for choice in range(64):
         asked = wanting(open_ids, choice).join(real.withColumn("taken", F.lit(True)), "wanted", "left")
@@ -129,17 +135,17 @@ def choices(entities: DataFrame, key: str) -> DataFrame:
             asked = asked.join(given.withColumn("given", F.lit(True)), "wanted", "left")
         else:
             asked = asked.withColumn("given", F.lit(None).cast("boolean"))
-        turn = F.row_number().over(Window.partitionBy("wanted").orderBy("id"))
+        turn = F.row_number().over(Window.partitionBy("wanted").orderBy("id", "kind"))
         asked = asked.withColumn("free", F.col("taken").isNull() & F.col("given").isNull() & (turn == 1)).checkpoint()
         if choice:
-            now = asked.where("free").select("id", "choice")
+            now = asked.where("free").select("kind", "id", "choice")
             settled = now if settled is None else settled.union(now)
-        open_ids = asked.where("NOT free").select("id")
+        open_ids = asked.where("NOT free").select("kind", "id")
         if open_ids.isEmpty():
             break
         used = asked.where("free").select("wanted")
         given = used if given is None else given.union(used)
-    return settled if settled is not None else asked.where("false").select("id", "choice")
+    return settled if settled is not None else asked.where("false").select("kind", "id", "choice")
 
 
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
@@ -154,20 +160,26 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("n_replaced", *OWN).withColumn("_found", F.coalesce(F.when(
         F.rlike(text, F.lit(HINT)), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))), none))
     mentions = docs.where(F.size("_found") > 0).select("doc_id", F.explode(F.flatten(F.transform("_found", parts))).alias("entity")).where(
-        ~is_initial(F.col("entity"))).select("doc_id", identity(F.col("entity")).alias("id"))
-    later = choices(mentions.select("id").distinct(), key)
-    hits = (mentions.join(later, "id").distinct().groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.map_from_entries(F.collect_set(F.struct("id", "choice"))).alias("_choices")).checkpoint())
+        ~is_initial(F.col("entity"))).select("doc_id", "entity", kind_of(F.col("entity")).alias("kind")).select(
+        "doc_id", "kind", identity(F.col("entity"), F.col("kind")).alias("id"))
+    later = choices(mentions.select("kind", "id").distinct(), key)
+    hits = (mentions.join(later, ["kind", "id"]).distinct().groupBy(F.col("doc_id").alias("_doc"))
+            .agg(F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "kind", "id"), "choice"))).alias("_choices")).checkpoint())
     # Second choices are rare; should they be many, Spark joins them by document.
     hits = F.broadcast(hits) if hits.count() <= MOST_BROADCAST else hits
     chosen = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
 
-    def part_replaced(entity: Column) -> Column:
-        choice = F.coalesce(F.try_element_at("_choices", identity(entity)), F.lit(0))
-        return F.when(is_initial(entity), entity).otherwise(surrogate(entity, key, choice))
+    def with_kind(entity: Column) -> Column:
+        return F.struct(entity.alias("text"), kind_of(entity).alias("kind"))
+
+    def part_replaced(part: Column) -> Column:
+        entity, kind = part["text"], part["kind"]
+        choice = F.coalesce(F.try_element_at("_choices", F.concat_ws(":", kind, identity(entity, kind))), F.lit(0))
+        return F.when(is_initial(entity), entity).otherwise(surrogate(entity, kind, key, choice))
 
     def replaced(before: Column, entity: Column) -> Column:
-        return F.concat(before, F.coalesce(F.array_join(F.transform(parts(entity), part_replaced), " "), F.lit("")))
+        done = F.transform(F.transform(parts(entity), with_kind), part_replaced)
+        return F.concat(before, F.coalesce(F.array_join(done, " "), F.lit("")))
 
     rewritten = F.array_join(F.zip_with(F.split(text, ANY), "_found", replaced), "")
     return (chosen.withColumn("text", F.when(F.size("_found") > 0, rewritten).otherwise(text))

@@ -181,6 +181,14 @@ def test_full_names_agree_with_last_names(spark):
     assert found[0].split()[2] == found[1].split()[1] and found[2].endswith(texts[2][7:])
 
 
+def test_no_two_names_share_a_surrogate(spark):
+    # Made-up names of three letters with the same last one have 676 surrogates.
+    names = [f"{a}{b}n" for a in "ABCDEFGHIJKLM" for b in "aeiouyrlst"]
+    rows = spark.createDataFrame([(i, f"Mr {name}") for i, name in enumerate(names)], "doc_id long, text string")
+    found = [r.text[3:] for r in surrogates.replace_private(rows, "k").collect()]
+    assert len(set(found)) == len(names) and not set(found) & set(names) and all(name[-1] == "n" for name in found)
+
+
 def test_classifier_on_held_out_texts(spark, empty):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(300)]
