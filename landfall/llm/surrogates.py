@@ -9,6 +9,8 @@ another's real value.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 HINT = r"[0-9@]|(?i:password|passwd|secret|token|api_?key) ?[=:]|(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Señora?|Г-н|Г-жа)\.? "
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 
+#: Choices of an entity's own length; each further one is a character longer than the one before.
+SAME_LENGTH = 4
 #: Documents with surrogates of a second choice are sent to all tasks up to this number.
 MOST_BROADCAST = 100_000
 OWN = ("_found", "_choices", "_doc")
@@ -101,26 +105,33 @@ def filled(entity: Column, kind: Column, digest: Column) -> Column:
 def surrogate(entity: Column, kind: Column, key: str, choice: Column) -> Column:
     """The entity's replacement of the given choice; choices count from 0.
 
-    That of the entity's identity is the identity of that of the entity.
+    That of the entity's identity is the identity of that of the entity. Short entities have few
+    surrogates of their length, so late choices are longer; addresses have enough.
     """
     def digest_of(value: Column) -> Column:
         return F.sha2(F.concat(F.lit(key), value, F.lit("#"), choice.cast("string")), 512)
 
     digest = digest_of(identity(entity, kind))
+    more = F.greatest(choice - (SAME_LENGTH - 1), F.lit(0))
+    added = F.repeat(F.when(kind.isin("phone", "card", "number"), "1").when(kind == "name", identity(F.left(entity, F.lit(1)), kind))
+                     .otherwise("a"), more)
+    # A name's last letter stays the last.
+    longer = F.when(kind == "name", F.concat(F.substring(entity, F.lit(1), F.char_length(entity) - 1), added, F.right(entity, F.lit(1)))
+                    ).otherwise(F.concat(entity, added))
     local, domain = F.substring_index(entity, "@", 1), F.lower(F.substring_index(entity, "@", -1))
     # People of one domain still share one; it belongs to the names reserved for examples.
     provider = F.translate(F.substring(F.sha2(F.concat(F.lit(key), domain), 256), 1, 10), "0123456789", "ghijklmnop")
     octets = [number_at(digest, F.lit(i)).cast("string") for i in range(1, 4)]
-    return (F.when(kind == "email", F.concat(filled(local, kind, digest), F.lit("@"), provider, F.lit(".example.com")))
+    return (F.when(kind == "email", F.concat(filled(F.concat(local, added), kind, digest), F.lit("@"), provider, F.lit(".example.com")))
             .when(kind == "address", F.concat_ws(".", (number_at(digest, F.lit(0)) % 223 + 1).cast("string"), *octets))
-            .otherwise(filled(entity, kind, digest)))
+            .otherwise(filled(longer, kind, digest)))
 
 
 def choices(entities: DataFrame, key: str) -> DataFrame:
     """Entities (kind, id) whose first choice of surrogate is taken, with the choice that is free.
 
     Each round gives a surrogate to the smallest entity that wants it, unless it is itself an
-    entity of the corpus; the others go on to their next choice.
+    entity of the corpus; the others go on to their next choice, until none is left.
     """
     def wanting(ids: DataFrame, choice: int) -> DataFrame:
         kind = F.col("kind")
@@ -129,7 +140,7 @@ def choices(entities: DataFrame, key: str) -> DataFrame:
 
     real = entities.select(F.col("id").alias("wanted")).distinct()
     open_ids, given, settled = entities, None, None
-    for choice in range(64):
+    for choice in itertools.count():
         asked = wanting(open_ids, choice).join(real.withColumn("taken", F.lit(True)), "wanted", "left")
         if given is not None:
             asked = asked.join(given.withColumn("given", F.lit(True)), "wanted", "left")

@@ -189,6 +189,14 @@ def test_no_two_names_share_a_surrogate(spark):
     assert len(set(found)) == len(names) and not set(found) & set(names) and all(name[-1] == "n" for name in found)
 
 
+def test_short_entities_do_not_run_out_of_surrogates(spark):
+    # Made-up mailboxes of one digit have nine surrogates of their length, made-up names of two letters 26.
+    texts = [f"{i}@mail.example.org" for i in range(10)] + [f"Mr {a}i" for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.text for r in surrogates.replace_private(rows, "k").collect()}
+    assert len(found) == len(texts) and not found & set(texts)
+
+
 def test_classifier_on_held_out_texts(spark, empty):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(300)]
