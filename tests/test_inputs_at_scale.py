@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.csv import split_fields
 from landfall.operators import shop
+from landfall.plans import messages as message_plans
 from landfall.plans import streams
 from landfall.sources.tables import read_table
 from tests.conftest import tables
@@ -18,6 +19,19 @@ def test_streams_read_a_folder_of_part_files(spark, tmp_path):
     assert streams.dead_letter_routing(spark, str(tmp_path)).count() == messages.count()
 
 
+def test_error_counts_hold_for_part_files_in_any_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    messages = read_table(spark, tables("odd"), "sales_messages").where("ts IS NOT NULL")
+    first, last = messages.agg(F.min("ts"), F.max("ts")).first()
+    assert (last - first).days > 3
+    middle = first + (last - first) / 2
+    for part in (messages.where(F.col("ts") >= middle), messages.where(F.col("ts") < middle)):  # newest first
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/sales_messages.parquet")
+    found = streams.hourly_error_counts_stream(spark, str(tmp_path)).groupBy("error").agg(F.sum("deliveries")).collect()
+    want = message_plans.message_error_counts(spark, str(tmp_path)).where("outcome <> 'good'").collect()
+    assert {r[0]: r[1] for r in found} == {r.outcome: r.deliveries for r in want}
+
+
 def test_streams_fail_without_a_table(spark, tmp_path):
     with pytest.raises(Exception, match="sales_messages"):
         streams.dead_letter_routing(spark, str(tmp_path))
