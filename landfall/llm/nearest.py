@@ -79,13 +79,14 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have vec_id and vector. A component x counts as floor(256 * x); the score is the
     inner product, a missing dimension counting as 0. Ties go to the smaller vec_id. Rows whose
     id or vector is null, or whose vector holds a null or a number that isn't finite, take no part.
+    Queries of the same vec_id count once, with the smallest of their vectors.
     """
     def valid(rows: DataFrame) -> DataFrame:
         finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where(
             F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
 
-    vectors, queries = valid(vectors), valid(queries)
+    vectors, queries = valid(vectors), valid(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     groups = 1 + vectors.count() // VECTORS_PER_GROUP
     blocks = 1 + queries.count() // QUERIES_PER_GROUP
     # Each group of vectors meets each block of queries once; ids spread equal vectors evenly.

@@ -106,6 +106,13 @@ def test_top_scores_match_all_products(spark):
     assert nearest.top_scores(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_repeated_queries_count_once(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(12)], "vec_id long, vector array<double>")
+    query = table.where("vec_id = 3")
+    found = nearest.top_scores(table, query.union(query), 5).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(1, 11), (2, 10), (3, 9), (4, 8), (5, 7)]
+
+
 def test_ledger_matches_python(docs, empty):
     found = {r.doc_id: r for r in rules.ledger(docs).collect()}
     for i, text in enumerate(made_up_texts()):
