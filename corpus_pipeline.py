@@ -41,8 +41,13 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 1024 token ids, a row for each piece of a document."""
-    return packing.pack(docs, read_tokenizer(jobs.BYTE_TOKENIZER), end_id=0, capacity=1024)
+    """Training sequences of 1024 token ids, a row for each piece of a document.
+
+    Files are read by size, so the documents are first put back in the order in which they were written.
+    """
+    place = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    docs = place.orderBy(F.length("file"), "file", "row")  # longer names have higher numbers
+    return packing.pack(docs.select("doc_id", "text"), read_tokenizer(jobs.BYTE_TOKENIZER), end_id=0, capacity=1024)
 
 
 STAGES = [

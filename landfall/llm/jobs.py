@@ -17,8 +17,10 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 SHARDS = 24
-#: Sources weigh 3, 1 and 2 in turn and share half as many words again as there are.
-MIX = {"weights": (3, 1, 2), "share": 1.5, "most_epochs": 2}
+#: Sources weigh 3, 1 and 2 in turn and share half as many words again as there are. The first of them
+#: fade out over the training, the second come in, and the third stay as they are.
+MIX = {"weights": (3, 1, 2), "share": 1.5, "most_epochs": 2,
+       "schedules": (((0.0, 1.5), (1.0, 0.5)), ((0.0, 0.0), (0.5, 1.0), (1.0, 2.0)), mixing.STEADY)}
 #: Surrogates follow from this key; deployments set a secret one.
 KEY = "landfall"
 

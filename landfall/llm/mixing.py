@@ -61,7 +61,8 @@ def reached(demand: Column, schedule: Sequence[tuple[float, float]]) -> Column:
         area = demand * total - before
         slope = (w1 - w0) / (t1 - t0)
         # Solves w0 * x + slope * x * x / 2 = area for the time x since t0.
-        x = 2 * area / (w0 + F.sqrt(F.greatest(F.lit(0.0), w0 * w0 + 2 * slope * area)))
+        # With no weight and no area yet, x is 0.
+        x = F.coalesce(F.try_divide(2 * area, w0 + F.sqrt(F.greatest(F.lit(0.0), w0 * w0 + 2 * slope * area))), F.lit(0.0))
         end = before + (t1 - t0) * (w0 + w1) / 2
         out = F.when(demand * total < end, t0 + F.greatest(x, F.lit(0.0))).otherwise(out)
     return out

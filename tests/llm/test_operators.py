@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from landfall.llm import mixing, near_copies, nearest, packing, quality, repeats, rules, sharding, surrogates, token_files
 from landfall.llm.encoding import TextEncoder, read_tokenizer
 
@@ -76,6 +77,20 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_follows_its_schedules(docs):
+    schedules = (((0.0, 0.0), (0.5, 1.0), (1.0, 2.0)), ((0.0, 1.5), (0.4, 0.2), (1.0, 0.5)))
+    found = [r for r in mixing.mix(docs, schedules=schedules).collect() if r.positions]
+    times = np.linspace(0, 1, 100_001)
+    for turn, source in enumerate(["a", "b", None]):
+        weight = np.interp(times, *zip(*schedules[turn % 2]))
+        demand = np.concatenate(([0], np.cumsum((weight[1:] + weight[:-1]) / 2)))
+        reads = sorted((p, r["size"]) for r in found if r.source == source for p in r.positions)
+        target = next(r.target for r in found if r.source == source)
+        # A document's turn comes when the demand reaches the sum of those before it.
+        starts = np.cumsum([0, *(size for _, size in reads)])[:-1] / target
+        assert np.interp([p for p, _ in reads], times, demand / demand[-1]) == pytest.approx(starts, abs=1e-4)
+
+
 def test_near_copies_match_all_pairs(docs, empty):
     sets = {}
     for i, text in enumerate(made_up_texts()):
@@ -240,6 +255,16 @@ def test_packing_holds_each_id_once(docs, empty):
     assert packing.pack(empty, tokenizer, end_id=0).count() == 0
 
 
+def test_pipeline_packs_in_the_order_written(spark, tmp_path):
+    # Later files are larger.
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(1500 * (i + 1)))) for i in range(4)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/docs")
+    found = corpus_pipeline.packed(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    first = found.groupBy("doc_id").agg(F.min("sequence_id").alias("first")).orderBy("first").collect()
+    assert [r.doc_id for r in first] == [0, 1, 2, 3]
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     numbers = np.array([0, 255, 256, 65535, 65536, 2 ** 24, 2 ** 32 - 1], np.uint32)
     assert token_files.decode(*token_files.encode(numbers), len(numbers)).tolist() == numbers.tolist()
