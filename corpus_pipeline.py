@@ -6,13 +6,13 @@ the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm import jobs, mixing, near_copies, packing, surrogates
 from landfall.llm.encoding import read_tokenizer
 from landfall.llm.text import word_count
-from landfall.session import new_workspace
+from landfall.session import new_workspace, shared_dir
 from landfall.sources.tables import DOCUMENTS, read_table
 
 
@@ -21,11 +21,29 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return jobs.graded(spark, docs, sf_dir).where("kept").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of written documents with a number of their own, _row, the same at every reading."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = (placed.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+             .checkpoint())
+    return (placed.join(F.broadcast(files), "_file").withColumn("_row", F.col("_number") * F.lit(1 << 40) + F.col("_index"))
+            .select(*docs.columns, "_row"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest doc_id, of each group of near copies."""
-    groups = near_copies.near_copies(docs, words=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select("doc_id").checkpoint()
-    return docs.join(near_copies.sendable(copies), "doc_id", "left_anti").select(*docs.columns)
+    """One document, that of the smallest doc_id, of each group of near copies.
+
+    Rows may share a doc_id or have none; those without come last.
+    """
+    shared_dir(spark)
+    rows = numbered(docs)
+    groups = near_copies.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
+    several = groups.where("component_id <> _row").select("component_id").distinct()
+    members = groups.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    copies = members.select("_row").join(kept.select("_row"), "_row", "left_anti").checkpoint()
+    return rows.join(near_copies.sendable(copies), "_row", "left_anti").select(*docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

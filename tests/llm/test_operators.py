@@ -107,6 +107,14 @@ def test_near_copies_match_all_pairs(docs, empty):
     assert near_copies.near_copies(empty, 4, 85).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_component(spark, tmp_path):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(5, a), (5, a), (None, b), (None, b + " more"), (None, c), (7, c), (6, c), (5, d)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    found = [(r.doc_id, r.text[0]) for r in corpus_pipeline.one_of_each(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()]
+    assert sorted(found, key=str) == sorted([(5, "a"), (None, "b"), (6, "c"), (5, "d")], key=str)
+
+
 def test_top_scores_match_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.integers(-3, 4, (60, 6)) / 4)]
