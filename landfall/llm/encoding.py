@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
+from types import ModuleType
 
 import numpy as np
 
@@ -13,12 +15,10 @@ REMEMBERED_PIECES = 400_000
 #: Longer pieces are encoded each time.
 LONGEST_PIECE = 64
 
-# One Latin word and the punctuation after it; an apostrophe may belong to the letters that follow.
-LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
-
-# White space on both sides of a cut, or at an end of the text.
-SPACES = re.compile(r"\s | \s|^ | \Z")
+# Letters that a normalizer changes one by one, if at all, and marks that never join a word before them.
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+WORD = re.compile(f"[{LETTERS}]+")
 
 # Byte-level BPE writes printable bytes as themselves and the others as characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -34,20 +34,24 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class Pieces(dict):
-    """Ids, as unsigned 32-bit integers in bytes, of each piece that follows a space.
+def byte_names(text: str) -> str:
+    return text.encode("utf-8").decode("latin-1").translate(BYTE_NAMES)
 
-    A key that starts with a line feed stands for a piece at the start of a line or text; the ids
-    are those of what comes after the line feed.
-    """
 
-    def __init__(self, tokenizer):
+class SpacesInARow(Exception):
+    """A piece is empty or has white space at an end, which belongs together with the space before it."""
+
+
+class Pieces(dict):
+    """Ids, as unsigned 32-bit integers in bytes, of each piece of text that follows ``space``."""
+
+    def __init__(self, tokenizer, space: str, spaces_count: bool):
         super().__init__()
-        self.encode, self.model, self.normalizer = tokenizer.encode, tokenizer.model, tokenizer.normalizer
-        # Byte-level vocabularies hold the white space between words, word-level ones drop it.
-        self.space = " " if self.plain(" a") != self.plain("a") else ""
-        self.line_feed = self.plain("\n")
-        self.marks: dict[str, bytes] = {"": b""}
+        self.encode, self.tokenize, self.space, self.spaces_count = tokenizer.encode, tokenizer.model.tokenize, space, spaces_count
+        normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        # A word has no inner boundary, so the merges apply directly to the names of its bytes.
+        self.first, self.names = byte_names(space), {ord(letter): byte_names(normal(letter)) for letter in LETTERS}
+        self.marks: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def plain(self, text: str) -> bytes:
@@ -56,7 +60,15 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
         if ids is None:
-            ids = self.ids_of(piece)
+            word = piece.rstrip(MARKS)
+            if not WORD.fullmatch(word):
+                if self.spaces_count and (not piece or piece[0].isspace() or piece[-1].isspace()):
+                    raise SpacesInARow
+                ids = self.plain(self.space + piece)
+            elif len(word) < len(piece):
+                ids = self[word] + self.ids_of_marks(piece[len(word):])
+            else:
+                ids = array("I", [token.id for token in self.tokenize(self.first + word.translate(self.names))]).tobytes()
         if len(piece) <= LONGEST_PIECE:
             if len(self) >= REMEMBERED_PIECES:
                 self.older = dict(self)
@@ -64,18 +76,6 @@ class Pieces(dict):
             self[piece] = ids
         return ids
 
-    def ids_of(self, piece: str) -> bytes:
-        space, text = ("", piece[1:]) if piece[:1] == "\n" else (self.space, piece)
-        if parts := WORD.fullmatch(text):
-            word, marks = parts.groups()
-            if marks:
-                return self[piece[: len(piece) - len(marks)]] + self.ids_of_marks(marks)
-            return self.ids_of_word(space + word)
-        line, end, rest = text.partition("\n")
-        if end and line and rest and not line[-1].isspace() and not rest[0].isspace():
-            return self[piece[: len(piece) - len(rest) - 1]] + self.line_feed + self["\n" + rest]
-        return self.plain(space + text)
-
     def ids_of_marks(self, marks: str) -> bytes:
         ids = self.marks.get(marks)
         if ids is None:
@@ -84,16 +84,9 @@ class Pieces(dict):
                 self.marks[marks] = ids
         return ids
 
-    def ids_of_word(self, word: str) -> bytes:
-        """A word has no inner boundary, so the merges apply to it directly."""
-        if self.normalizer:
-            word = self.normalizer.normalize_str(word)
-        name = word.encode("utf-8").decode("latin-1").translate(BYTE_NAMES)
-        return array("I", [token.id for token in self.model.tokenize(name)]).tobytes()
-
 
 class TextEncoder:
-    """Encodes whole texts piece by piece, cut before each single space.
+    """Encodes whole texts piece by piece, cut before each single space and around each single line feed.
 
     BPE tokenizers split a text wherever a space follows something else, so the ids of the pieces
     in a row are the ids of the text. Strings of special tokens in a text are ordinary text.
@@ -105,14 +98,31 @@ class TextEncoder:
 
         loaded = Tokenizer.from_str(tokenizer)
         loaded.encode_special_tokens = True
-        self.pieces = Pieces(loaded)
+        # Byte-level vocabularies hold the white space between words, word-level ones drop it.
+        spaces_count = loaded.encode(" a").ids != loaded.encode("a").ids
+        self.at_start = Pieces(loaded, "", spaces_count)
+        self.after_space = Pieces(loaded, " ", True) if spaces_count else self.at_start
+        self.line_feed = self.at_start.plain("\n")
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Ids as unsigned 32-bit integers; a null text is an empty one."""
         if not text:
             return np.zeros(0, np.uint32)
-        if self.pieces.space and SPACES.search(text):  # white space in a row belongs together
-            return np.frombuffer(self.pieces.plain(text), np.uint32)
-        pieces = text.split(" ")
-        pieces[0] = "\n" + pieces[0]
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.uint32)
+        try:
+            ids = self.line_feed.join(map(self.line, text.split("\n")))
+        except SpacesInARow:
+            ids = self.at_start.plain(text)
+        return np.frombuffer(ids, np.uint32)
+
+    def line(self, line: str) -> bytes:
+        first, *others = line.split(" ")
+        return self.at_start[first] + b"".join(map(self.after_space.__getitem__, others))
+
+
+def worker_encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of this Python worker, which lasts from task to task with the words that it has met."""
+    # Functions reach workers by value, with globals of their own for each task; modules stay.
+    kept = sys.modules.setdefault("landfall_worker_encoder", ModuleType("landfall_worker_encoder"))
+    if getattr(kept, "tokenizer", None) != tokenizer:
+        kept.encoder, kept.tokenizer = TextEncoder(tokenizer), tokenizer
+    return kept.encoder

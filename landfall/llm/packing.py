@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.encoding import TextEncoder
+from landfall.llm.encoding import worker_encoder
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 ARROW = pa.schema([(name, pa.int64()) for name in
@@ -97,7 +97,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) ->
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(content.value)
+        encode = worker_encoder(content.value)
         packer = Packer(capacity, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         end = np.array([end_id], np.uint32)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.encoding import TextEncoder
+from landfall.llm.encoding import worker_encoder
 
 #: Ids in a file; it closes with the document that reaches this number.
 FILE_IDS = 4 << 20
@@ -56,7 +56,7 @@ def write(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(content.value), np.array([end_id], np.uint32)
+        encoder, end = worker_encoder(content.value), np.array([end_id], np.uint32)
         doc_ids, found, total, part = [], [], 0, 0
 
         def file() -> pa.RecordBatch:
