@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import mixing, near_copies, nearest, packing, quality, repeats, rules, sharding, surrogates, token_files
+from landfall.llm import (clusters, genetic_packing, mixing, near_copies, nearest, packing, quality, repeats, resampling, rules,
+                          sharding, surrogates, token_files)
 from landfall.llm.encoding import read_tokenizer
 from landfall.llm.text import word_count
 from landfall.session import new_workspace
@@ -13,6 +14,7 @@ from landfall.sources.tables import DOCUMENTS, read_table
 
 LABELS = "labels"
 EMBEDDINGS = "embeddings"
+BENCHMARK = "benchmark"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -104,3 +106,20 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, DOCUMENTS)
     return packing.pack(docs, read_tokenizer(BYTE_TOKENIZER), end_id=0, capacity=1024).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Sixteen clusters of all vectors of 64 components after three rounds."""
+    vectors = read_table(spark, tables, EMBEDDINGS).select("vec_id", F.col("embedding").alias("vector"))
+    return clusters.cluster(vectors, k=16, dimensions=64, rounds=3)
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A quarter of all documents of 20 words or more, drawn to resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, tables, DOCUMENTS), read_table(spark, tables, BENCHMARK), percent=25)
+
+
+def fewest_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents as word-level token ids in as few sequences of 2048 as possible, cut only if longer."""
+    pieces = genetic_packing.pieces_of(read_table(spark, tables, DOCUMENTS), read_tokenizer(WORD_TOKENIZER), end_id=0, capacity=2048)
+    return genetic_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
