@@ -1,12 +1,11 @@
 """Near copies: an exact n-gram Jaccard join with prefixes of single tokens and token combinations.
 
-Tokens are hashes of word n-grams, and their numeric order is the order of every document's set. Two
-linked sets share many tokens, so they share several among their first ones already: that many that
-either a rare one is among them, or two frequent ones that are neighbours among each set's frequent
-tokens. Sets are therefore indexed by the single rare tokens and by the pairs of neighbouring
-frequent tokens of this extended prefix. Whoever meets at an index key is a candidate and is
-verified on the full sets. Before that, a shorter prefix rules out the many sets that share too little
-of it with any other.
+Tokens are hashes of word n-grams. Two linked sets share so many tokens that one of them is among the
+first of either set, whatever the order. With rare tokens first, sets are indexed by few single
+tokens. A set of almost only frequent tokens extends its prefix to all of them and is indexed by
+combinations, runs of neighbouring tokens that any linked set of this kind has as well. Whoever meets at an
+index key is a candidate and is verified on the full sets. Before that, a prefix in numeric order rules
+out the many sets that share too little of it with any other.
 
 Only links that join different components matter for the result. So the members of each key are
 compared with one of them first, and with others only where that left several components.
@@ -19,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.components import components
@@ -27,7 +26,11 @@ from landfall.llm.text import WordNumbers, shingles, words_of
 from landfall.session import shared_dir
 
 #: Tokens of more sets than this are frequent.
-FREQUENT = 50
+FREQUENT = 30
+#: Sets that are compared together inside a task, twice over.
+BLOCK = 2000
+#: Number of set sizes for which the length of runs of frequent tokens is worked out; it is the same from there on.
+MOST_SIZES = 200
 #: Rows of ids or sketches that may be sent to every task; more are joined by shuffling.
 MOST_BROADCAST = 100_000
 #: Bits of a set's sketch: whether an odd number of its tokens falls on each.
@@ -50,14 +53,16 @@ def needed(n: Column, percent: int) -> Column:
     return F.floor((least - F.ceil(least * percent / 100)) / 2) + 1
 
 
-def long_prefix(n: Column, percent: int) -> Column:
-    """First tokens of a set in which two neighbouring frequent ones are shared with any linked set.
+def common_run(shared: int, percent: int) -> int:
+    """Neighbouring tokens that two linked sets have in common somewhere, if they share ``shared`` or more.
 
-    Linked sets differ in at most ``apart`` tokens, so of ``apart + 2`` shared ones in a row, two have
-    none of the others between.
+    Shared tokens are parted by those that only one set has, of which there are few.
     """
-    apart = F.floor(n * (100 - percent) / percent)
-    return F.least(n, n - F.ceil(n * percent / 100) + apart + 2).cast("int")
+    def run(n: int) -> int:
+        return -(-n // (n * (100 - percent) // percent + 1))
+
+    # The shortest run grows with the sets and soon reaches its final length.
+    return min(run(n) for n in range(max(1, shared), max(1, shared) + MOST_SIZES))
 
 
 def sets_of(docs: DataFrame, words: int, percent: int, whole: bool) -> DataFrame:
@@ -110,19 +115,60 @@ def possible(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def index(full: DataFrame, percent: int) -> DataFrame:
-    """Keys of each set: (key, set, n)."""
-    prefix = F.slice("tokens", F.lit(1), long_prefix(F.col("n"), percent))
-    posts = full.select("set", "n", F.explode(prefix).alias("token"))
-    counts = posts.groupBy("token").count().where("count > 1").select("token", (F.col("count") > FREQUENT).alias("frequent"))
-    posts = posts.join(counts, "token").checkpoint()
-    # Linked sets share as many tokens as the long prefix is made for.
-    least = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / percent) + 2
-    enough = posts.groupBy("set", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= least).select("set")
-    posts = posts.join(enough, "set")
-    after = F.lead("token").over(Window.partitionBy("set").orderBy("token"))
-    pairs = posts.where("frequent").withColumn("after", after).where("after IS NOT NULL").select(
-        F.xxhash64("token", "after").alias("key"), "set", "n")
-    return posts.where("NOT frequent").select(F.col("token").alias("key"), "set", "n").union(pairs)
+    """Keys of each set: (key, set, n).
+
+    Linked sets share one of their first tokens in any common order, and here rare tokens come first.
+    Tokens of a single set can't be shared but fill up the front, so sets that only have a passage in
+    common don't meet. If the front reaches frequent tokens, runs of them in numeric order are keys too.
+    """
+    posts = full.select("set", "n", F.explode("tokens").alias("token"))
+    counts = posts.groupBy("token").count().where("count > 1")
+    rare, frequent = F.col("count") <= FREQUENT, F.col("count") > FREQUENT
+    found = posts.join(counts, "token").groupBy("set", "n").agg(
+        F.array_sort(F.collect_list(F.when(rare, F.struct("count", "token")))).alias("rare"),
+        F.array_sort(F.collect_list(F.when(frequent, F.col("token")))).alias("frequent"))
+    least = F.ceil(F.col("n") * percent / 100)
+    found = found.withColumn("first", F.size("rare") + F.size("frequent") - least + 1).where("first > 0")
+
+    def runs(size: Column) -> Column:
+        lengths = F.array(*[F.lit(common_run(n, percent)) for n in range(1, MOST_SIZES + 1)])
+        return F.element_at(lengths, F.greatest(F.lit(1), F.least(size, F.lit(MOST_SIZES))).cast("int"))
+
+    # A partner may be larger and take longer runs.
+    length = F.explode(F.sequence(runs(least), runs(F.col("n"))))
+    runs_of = F.transform(F.sequence(F.lit(1), F.size("frequent") - F.col("length") + 1),
+                          lambda i: F.xxhash64(F.slice("frequent", i, F.col("length"))))
+    single = found.select("set", "n", F.explode(F.slice("rare.token", F.lit(1), F.col("first").cast("int"))).alias("key"))
+    several = (found.where("size(rare) < first").select("set", "n", "frequent", length.alias("length"))
+               .where("size(frequent) >= length").select("set", "n", F.explode(runs_of).alias("key")))
+    return single.union(several).select("key", "set", "n")
+
+
+def unconnected(placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that meet at a key of many sets, lie in different components and may be linked.
+
+    The members of a key are compared in blocks inside tasks, by sketches; only what these can't tell
+    apart leaves the task.
+    """
+    block = F.pmod(F.xxhash64("set"), "blocks")
+    rows = (placed.withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "set", "n", "root")
+            .join(full.select("set", "sketch"), "set"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets, sizes, roots = (table[name].to_numpy() for name in ("set", "n", "root"))
+        sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
+        found = []
+        for i in range(len(sets)):
+            others = np.flatnonzero((sets > sets[i]) & (roots != roots[i]))
+            apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            near = others[apart * (100 + percent) <= (100 - percent) * (sizes[others].astype(np.int64) + sizes[i])]
+            found.append((np.full(len(near), sets[i]), sets[near]))
+        a, b = (np.concatenate(column) for column in zip(*found))
+        return pa.table({"a": a, "b": b})
+
+    return rows.groupBy("key", "one", "two").applyInArrow(compare, "a long, b long")
 
 
 def verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -171,13 +217,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Then, where a key holds several components, all sets outside its largest one with the others.
     placed = keys.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     largest = (placed.groupBy("key", "root").count().groupBy("key")
-               .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots"))
-               .where("roots > 1").select("key", "largest"))
+               .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots"), F.sum("count").alias("members"))
+               .where("roots > 1").select("key", "largest", "members"))
     placed = placed.join(largest, "key").checkpoint()
-    outside = placed.where("root <> largest").select("key", "set", "n", "root")
-    others = placed.select("key", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
+    few = placed.where(F.col("members") <= FREQUENT)
+    outside = few.where("root <> largest").select("key", "set", "n", "root")
+    others = few.select("key", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
     rest = (outside.join(others, "key").where(fits & (F.col("root") != F.col("other_root")))
             .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")))
+    rest = rest.union(unconnected(placed.where(F.col("members") > FREQUENT), full, percent))
     links = links.union(verified(rest, full, percent))
 
     roots = components(links)
