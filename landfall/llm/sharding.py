@@ -7,7 +7,7 @@ greedy walk over running totals tells whether a capacity is enough.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -26,7 +26,10 @@ OWN = ("_cell", "_part", "_parts", "_before", "_inside")
 
 
 def cuts(sizes: Sequence[int], shards: int) -> list[int]:
-    """First cell of each shard but the first, for the smallest possible largest shard."""
+    """First cell of each shard but the first, for the smallest possible largest shard.
+
+    Within that capacity each shard ends as near as possible to an even share of what is left.
+    """
     totals = [0, *accumulate(sizes)]
 
     def walk(capacity: int) -> list[int]:
@@ -39,7 +42,20 @@ def cuts(sizes: Sequence[int], shards: int) -> list[int]:
     while low < high:
         middle = (low + high) // 2
         low, high = (low, middle) if walk(middle)[-1] == len(sizes) else (middle + 1, high)
-    return walk(low)[1:-1]
+    # Where the last shards have to begin so that what follows fits.
+    latest = [len(sizes)]
+    for _ in range(shards):
+        latest.append(bisect_left(totals, totals[latest[-1]] - low))
+    ends = [0]
+    for left in range(shards, 1, -1):
+        first = totals[ends[-1]]
+        even = first + (totals[-1] - first) / left
+        end = bisect_left(totals, even)
+        if end > 0 and even - totals[end - 1] < totals[end] - even:
+            end -= 1
+        filled = min(bisect_right(totals, first), len(sizes))  # no shard is empty while there are cells left
+        ends.append(max(latest[left - 1], min(max(end, filled), bisect_right(totals, first + low) - 1)))
+    return ends[1:]
 
 
 def shard(docs: DataFrame, group: Column, size: Column, shards: int) -> DataFrame:
