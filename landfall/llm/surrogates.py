@@ -23,7 +23,7 @@ PLAIN_PHONE = r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d
 #: Pattern of each type, in order of precedence where several match. Each starts at a boundary, so
 #: that long texts without spaces are read once.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![\w+/-])(?=[\w+/-]{8})(?<=(?i:password|passwd|secret|token|api_key|apikey) ?[=:] ?[\x22']?)[\w+/-]{8,}+"
               r"|(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)[0-9a-fA-F]{32,128}+(?!\w)",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
@@ -81,9 +81,12 @@ def number_at(digest: Column, at: Column) -> Column:
 def filled(entity: Column, kind: Column, digest: Column) -> Column:
     """The entity with each digit and letter replaced by one of its kind; the rest stays."""
     hexadecimal, keep_last = (kind == "secret") & F.rlike(entity, F.lit("^[0-9a-fA-F]+$")), kind == "name"
+    body = F.when(keep_last, F.substring(entity, F.lit(1), F.char_length(entity) - 1)).otherwise(entity)
+    # Each letter or digit with the separators after it; their places in the digest don't count separators.
+    parts = F.regexp_extract_all(body, F.lit(r"[\p{L}\p{N}][^\p{L}\p{N}]*+"), F.lit(0))
 
-    def character(c: Column, n: Column) -> Column:
-        value, small = number_at(digest, n), F.lower(c)
+    def character(c: Column, value: Column, hexadecimal: Column) -> Column:
+        small = F.lower(c)
         out = F.when(c.between("0", "9"), (value % 9 + 1).cast("string"))
         for letters in ALPHABETS:
             size = F.when(hexadecimal, 6).otherwise(len(letters))
@@ -91,14 +94,14 @@ def filled(entity: Column, kind: Column, digest: Column) -> Column:
             out = out.when(F.instr(F.lit(letters), small) > 0, F.when(c == small, new).otherwise(F.upper(new)))
         return out.when(F.rlike(small, F.lit(r"\p{L}")), F.substring(F.lit(ALPHABETS[0]), value % 26 + 1, F.lit(1))).otherwise(c)
 
-    def step(done: Column, c: Column) -> Column:
-        counts = F.rlike(c, F.lit(r"[\p{L}\p{N}]"))
-        return F.struct(F.concat(done["text"], character(c, done["n"])).alias("text"),
-                        (done["n"] + F.when(counts, 1).otherwise(0)).alias("n"))
+    def all_parts(known: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda part, n: F.concat(
+            character(F.left(part, F.lit(1)), number_at(known["digest"], n), known["hexadecimal"]),
+            F.substring(part, F.lit(2), F.char_length(part)))), "")
 
-    body = F.when(keep_last, F.substring(entity, F.lit(1), F.char_length(entity) - 1)).otherwise(entity)
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"))
-    return F.concat(F.aggregate(F.split(body, ""), start, step, lambda done: done["text"]),
+    # What holds for the whole entity is worked out once, as the element of an array, not for each character.
+    known = F.array(F.struct(digest.alias("digest"), hexadecimal.alias("hexadecimal")))
+    return F.concat(F.regexp_extract(body, r"^[^\p{L}\p{N}]*+", 0), F.element_at(F.transform(known, all_parts), 1),
                     F.when(keep_last, F.right(entity, F.lit(1))).otherwise(""))
 
 
