@@ -92,9 +92,14 @@ def fit(rows: list[np.ndarray], grades: np.ndarray) -> Model:
     top = int(grades.max(initial=0))
     if not rows or top == 0:
         return Model({}, [-50.0] * max(top, 1))
-    names, index, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    keep = counts >= LEAST_DOCUMENTS
-    column, owner = (np.cumsum(keep) - 1)[index], np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    count = len(rows)
+    owner = np.repeat(np.arange(count, dtype=np.int32), [len(r) for r in rows])
+    numbers = np.concatenate(rows)
+    names = np.unique(numbers)
+    index = np.searchsorted(names, numbers).astype(np.int32)
+    del numbers
+    keep = np.bincount(index, minlength=len(names)) >= LEAST_DOCUMENTS
+    column = (np.cumsum(keep, dtype=np.int32) - 1)[index]
     used = keep[index]
     column, owner, names = column[used], owner[used], names[keep]
     weights, past = np.zeros(len(names)), np.full(len(names), 1e-8)
@@ -107,21 +112,21 @@ def fit(rows: list[np.ndarray], grades: np.ndarray) -> Model:
             used = telling[column]
             column, owner = (np.cumsum(telling) - 1)[column[used]], owner[used]
             names, weights, past = names[telling], weights[telling], past[telling]
-        scores = np.bincount(owner, weights[column], len(rows))
+        scores = np.bincount(owner, weights[column], count)
         tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -50, 50)))
         # Likelihood of a grade: the difference of its neighbouring tails.
-        bounds = np.hstack([np.ones((len(rows), 1)), tail, np.zeros((len(rows), 1))])
-        at = np.arange(len(rows))
+        bounds = np.hstack([np.ones((count, 1)), tail, np.zeros((count, 1))])
+        at = np.arange(count)
         upper, lower = bounds[at, grades], bounds[at, grades + 1]
         likely = np.maximum(upper - lower, 1e-9)
         d_upper, d_lower = upper * (1 - upper) / likely, lower * (1 - lower) / likely
-        gradient = np.bincount(column, (d_upper - d_lower)[owner], len(names)) / len(rows)
+        gradient = np.bincount(column, (d_upper - d_lower)[owner], len(names)) / count
         past += gradient ** 2
         step = RATE / np.sqrt(past)
         moved = weights + step * gradient
         weights = np.sign(moved) * np.maximum(np.abs(moved) - step * SPARSITY, 0)
         for k in range(top):
-            slope = (d_lower[grades == k].sum() - d_upper[grades == k + 1].sum()) / len(rows)
+            slope = (d_lower[grades == k].sum() - d_upper[grades == k + 1].sum()) / count
             thresholds[k] += 2 * slope
         thresholds = np.maximum.accumulate(thresholds)
     kept = np.flatnonzero(weights)
@@ -135,7 +140,7 @@ def train(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Model:
     """
     chosen = (grades.where("doc_id IS NOT NULL AND grade IS NOT NULL").select("doc_id", F.col("grade").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "text")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", "text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,8 +148,18 @@ def train(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Model:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
                                              names=["doc_id", "grade", "features"])
 
-    found = rows.mapInArrow(extract, "doc_id long, grade int, features binary").toPandas().sort_values("doc_id", kind="stable")
-    return fit([np.frombuffer(row, np.int64) for row in found["features"]], found["grade"].to_numpy(np.int64))
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("grade", pa.int32()), ("features", pa.binary())]))
+        found = found.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+        model = fit([np.frombuffer(row.as_buffer(), np.int64) for row in found["features"]], found["grade"].to_numpy().astype(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([[*model.weights]], pa.list_(pa.int64())), pa.array([[*model.weights.values()]], pa.list_(pa.float64())),
+             pa.array([model.thresholds], pa.list_(pa.float64()))], names=["names", "weights", "thresholds"])
+
+    # The sample is fitted in one task, as its features would fill a driver's memory.
+    found = (rows.mapInArrow(extract, "doc_id long, grade int, features binary").repartition(1)
+             .mapInArrow(fit_all, "names array<long>, weights array<double>, thresholds array<double>").collect())
+    return Model(dict(zip(found[0]["names"], found[0]["weights"])), found[0]["thresholds"]) if found else fit([], np.zeros(0, np.int64))
 
 
 def grade(docs: DataFrame, model: Model) -> DataFrame:
