@@ -121,12 +121,13 @@ def index(full: DataFrame, percent: int) -> DataFrame:
     Tokens of a single set can't be shared but fill up the front, so sets that only have a passage in
     common don't meet. If the front reaches frequent tokens, runs of them in numeric order are keys too.
     """
-    posts = full.select("set", "n", F.explode("tokens").alias("token"))
+    posts = full.select("set", F.explode("tokens").alias("token"))
     counts = posts.groupBy("token").count().where("count > 1")
     rare, frequent = F.col("count") <= FREQUENT, F.col("count") > FREQUENT
-    found = posts.join(counts, "token").groupBy("set", "n").agg(
+    found = posts.join(counts, "token").groupBy("set").agg(
         F.array_sort(F.collect_list(F.when(rare, F.struct("count", "token")))).alias("rare"),
         F.array_sort(F.collect_list(F.when(frequent, F.col("token")))).alias("frequent"))
+    found = found.join(full.select("set", "n"), "set")
     least = F.ceil(F.col("n") * percent / 100)
     found = found.withColumn("first", F.size("rare") + F.size("frequent") - least + 1).where("first > 0")
 
@@ -144,6 +145,16 @@ def index(full: DataFrame, percent: int) -> DataFrame:
     return single.union(several).select("key", "set", "n")
 
 
+def apart(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of keys whose sets lie in several components: their root, the key's largest one and its number of members."""
+    roots = components(links).withColumnRenamed("node", "set")
+    placed = keys.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    largest = (placed.groupBy("key", "root").count().groupBy("key")
+               .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots"), F.sum("count").alias("members"))
+               .where("roots > 1").select("key", "largest", "members"))
+    return placed.join(largest, "key").checkpoint()
+
+
 def unconnected(placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that meet at a key of many sets, lie in different components and may be linked.
 
@@ -212,14 +223,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     pairs = (keys.join(least, "key").select("set", "n", F.col("least.set").alias("other"), F.col("least.n").alias("other_n"))
              .where(fits & (F.col("set") > F.col("other"))).select(F.col("other").alias("a"), F.col("set").alias("b")))
     links = verified(pairs, full, percent)
-    roots = components(links).checkpoint()
-
-    # Then, where a key holds several components, all sets outside its largest one with the others.
-    placed = keys.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    largest = (placed.groupBy("key", "root").count().groupBy("key")
-               .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("roots"), F.sum("count").alias("members"))
-               .where("roots > 1").select("key", "largest", "members"))
-    placed = placed.join(largest, "key").checkpoint()
+    placed = apart(keys, links)
+
+    # Then, where a key holds several components, with one outside the largest, another one at each key.
+    centre = placed.where("root <> largest").groupBy("key").agg(F.min_by(
+        F.struct("set", "n", "root"), F.struct(F.xxhash64("key", "set"), "set")).alias("centre"))
+    pairs = (placed.join(centre, "key").select("set", "n", "root", F.col("centre.set").alias("other"), F.col("centre.n").alias("other_n"),
+                                               F.col("centre.root").alias("other_root"))
+             .where(fits & (F.col("root") != F.col("other_root")))
+             .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")))
+    links = links.union(verified(pairs, full, percent))
+    placed = apart(placed.select("key", "set", "n"), links)
+
+    # Last, all sets that are still outside the largest component with the others.
     few = placed.where(F.col("members") <= FREQUENT)
     outside = few.where("root <> largest").select("key", "set", "n", "root")
     others = few.select("key", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
