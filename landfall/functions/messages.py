@@ -41,7 +41,7 @@ ERRORS = [INVALID_UTF8, MALFORMED_JSON, NOT_AN_OBJECT, MISSING_FIELD, INVALID_TY
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # JSON white space before the first character of the value; a blank text.
-_OBJECT_START = r"^[ \t\n\r]*\{"
+OBJECT_START = r"^[ \t\n\r]*\{"
 _BLANK = r"^[ \t\n\r]*$"
 
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -104,7 +104,7 @@ def field_columns() -> dict[str, Column]:
     single = (one.isNotNull() & ~text.rlike(_BLANK) & ~_has(one, "$[1]")
               & ((F.instr(text, "]") == 0) | (_has(two, "$[1]") & ~_has(two, "$[2]"))))
     well_formed = F.coalesce(single, F.lit(False))
-    is_object = well_formed & text.rlike(_OBJECT_START)
+    is_object = well_formed & text.rlike(OBJECT_START)
     product = F.when(is_object, F.try_variant_get(one, "$[0].product", "variant"))
     sales = F.when(is_object, F.try_variant_get(one, "$[0].sales", "variant"))
     return {

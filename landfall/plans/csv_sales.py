@@ -8,11 +8,12 @@ Two modes:
   failed write: the table gains no rows.
 * **quarantine**: valid records are appended to the sales table and invalid
   lines go, with file name, line number, raw line and reason, to a
-  quarantine table. Counts are observed during the writes.
+  quarantine table. Lines are parsed once; counts are observed during the writes.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -22,7 +23,7 @@ from py4j.protocol import Py4JJavaError
 
 from landfall.operators import csv_load
 from landfall.schemas import CSV_QUARANTINE, SALES_TABLE
-from landfall.session import configure, new_workspace
+from landfall.session import configure, new_workspace, shared_dir
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.tables import SALES_CSV_LINES, read_table
 
@@ -51,6 +52,8 @@ def load_sales_csv(lines: DataFrame, warehouse: Warehouse, strict: bool = True)
             return CsvLoadReport(valid=0, quarantined=0, failed=True, error=str(exc))
         return CsvLoadReport(valid=written, quarantined=0)
     warehouse.create_if_missing(QUARANTINE, CSV_QUARANTINE)
+    shared_dir(lines.sparkSession)
+    recs = recs.checkpoint()  # each line is parsed once for both tables
     valid = warehouse.append(SALES, csv_load.valid_rows(recs))
     bad = warehouse.append(QUARANTINE, csv_load.quarantined(recs))
     return CsvLoadReport(valid=valid, quarantined=bad)
@@ -75,7 +78,8 @@ def csv_sales_load(spark: SparkSession, folder: str) -> DataFrame:
 def csv_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient load; returns the sales table (valid records only)."""
     wh = _warehouse(spark, "csv-quarantine")
-    load_sales_csv(_lines(spark, folder), wh, strict=False)
+    report = load_sales_csv(_lines(spark, folder), wh, strict=False)
+    logging.getLogger(__name__).warning("%d valid records loaded, %d lines quarantined", report.valid, report.quarantined)
     return wh.table(SALES)
 
 

@@ -1,16 +1,13 @@
-"""Incremental staging of a landing folder, triggered by its marker.
-
-Every listed regular file whose version ``(bucket, path, size_bytes,
-modified_at)`` is not yet in the staging ledger is staged once: its row goes
-to the ``staged_files`` table (with the file's bytes when the listing carries
-a ``content`` column, as ``binaryFile`` listings do), the version is recorded
-in the ledger, and the file is archived under the UTC date of the run,
-keeping both versions when a name repeats that day (``stem_HHmmss.ext``).
-A second run with nothing new stages nothing; a file whose size or
-modification time changed stages again.
-
-The pending set is written first and everything after reads it back, so
-appending to the ledger can never change which files the run staged.
+"""Incremental staging of landing folders, triggered by their markers.
+
+Every listed regular file whose version ``(bucket, path, size_bytes, modified_at)`` is not in the
+staging ledger yet is staged once. Spark tasks copy its bytes to the staging area and to the archive
+of the run's UTC date. The archive keeps every version: a name that is taken that day gets the time of the
+run before its extension (``stem_HHmmss.ext``).
+
+Copies go to folders of the run's own, and count only once the ledger lists them. The ledger gets all
+files of a run as one file, so a crash at any point either stages all of them or none, and the next run
+stages what is missing. Nothing ever changes or deletes an earlier version, or a landing file.
 """
 
 from __future__ import annotations
@@ -19,74 +16,38 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.text import with_time_suffix
 from landfall.operators import landing
-from landfall.session import configure, new_workspace
+from landfall.plans.loader import CONSUMED_MARKERS, CONSUMED_SCHEMA, marker_consumed
+from landfall.schemas import MARKER_NAME
+from landfall.session import configure, new_workspace, shared_dir
+from landfall.sinks.file_copy import copy_files
 from landfall.sinks.warehouse import Warehouse
+from landfall.sources import filesystem
 from landfall.sources import tables as TB
+from landfall.sources.landing import list_landing_folder
 
-LEDGER = "staging_ledger"
-STAGED = "staged_files"
-ARCHIVED = "staging_archive"
+LEDGER = "staged_files"
 VERSION_KEY = ["bucket", "path", "size_bytes", "modified_at"]
+#: A row for each staged version; the last three are null if only its notification was recorded.
 LEDGER_SCHEMA = T.StructType([
-    T.StructField("bucket", T.StringType()), T.StructField("path", T.StringType()),
+    T.StructField("bucket", T.StringType()), T.StructField("path", T.StringType()), T.StructField("name", T.StringType()),
     T.StructField("size_bytes", T.LongType()), T.StructField("modified_at", T.TimestampType()),
     T.StructField("run_id", T.StringType()), T.StructField("staged_at", T.TimestampType()),
+    T.StructField("archive_date", T.DateType()), T.StructField("archived_as", T.StringType()),
+    T.StructField("staged_path", T.StringType()), T.StructField("archived_path", T.StringType()),
+    T.StructField("sha256", T.StringType()),
 ])
 
 
-def stage_pending(spark: SparkSession, listing: DataFrame, warehouse: Warehouse,
-                  run_time: datetime | None = None) -> DataFrame:
-    """Stage the files of ``listing`` not staged before; returns this run's staged rows."""
-    run_time = run_time or datetime.now(timezone.utc)
-    run_id = uuid.uuid4().hex
-    warehouse.create_if_missing(LEDGER, LEDGER_SCHEMA)
-    if "content" not in listing.columns:
-        listing = listing.withColumn("content", F.lit(None).cast("binary"))
-    listing = listing.select("bucket", "path", "name", "size_bytes", "modified_at", "content")
-    pending = listing.join(warehouse.table(LEDGER).select(*VERSION_KEY), VERSION_KEY, "left_anti")
-    stamped = pending.withColumns({"run_id": F.lit(run_id), "staged_at": F.lit(run_time)})
-    warehouse.append(STAGED, stamped)
-    staged = warehouse.table(STAGED).where(F.col("run_id") == run_id).drop("content")
-    warehouse.append(LEDGER, staged.select(*LEDGER_SCHEMA.fieldNames()))
-    _archive_keep_both(warehouse, staged, run_time)
-    return staged
-
-
-def _archive_keep_both(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> None:
-    day = run_time.date()
-    rows = staged.select("bucket", "name", "size_bytes", "run_id", F.lit(day).alias("archive_date"))
-    if warehouse.exists(ARCHIVED):
-        taken = (warehouse.table(ARCHIVED).where(F.col("archive_date") == F.lit(day))
-                 .groupBy("bucket", "name").agg(F.count(F.lit(1)).alias("_taken")))
-        rows = rows.join(taken, ["bucket", "name"], "left")
-    else:
-        rows = rows.withColumn("_taken", F.lit(None).cast("long"))
-    suffix = with_time_suffix(F.col("name"), F.lit(run_time.strftime("%H%M%S")))
-    named = rows.withColumn("archived_as", F.when(F.col("_taken").isNull(), F.col("name")).otherwise(suffix))
-    warehouse.append(ARCHIVED, named.drop("_taken"))
-
-
-def incremental_file_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage every bucket's landing listing once; a second run stages nothing."""
-    configure(spark)
-    wh = Warehouse(spark, new_workspace(spark, "staging"))
-    listing = landing.landing_manifest(TB.read_table(spark, folder, TB.LANDING_EVENTS))
-    first = stage_pending(spark, listing, wh)
-    second = stage_pending(spark, listing, wh)
-    if not second.isEmpty():
-        raise AssertionError("a second run staged files again")
-    return first.select("bucket", "name", "size_bytes")
-
-
 @dataclass
 class StagingRun:
     started: bool
+    run_id: str | None = None
     pending: int = 0
     staged: int = 0
 
@@ -95,43 +56,80 @@ class StagingRun:
         return self.started and self.staged == self.pending
 
 
-def stage_files(spark: SparkSession, listing: DataFrame, warehouse: Warehouse,
-                run_time: datetime | None = None) -> StagingRun:
-    """Copy the bytes of every pending listed file into the staging table.
-
-    Files are read by Spark tasks; a file that cannot be read (gone since the
-    listing, or unreadable) is skipped rather than failing the others, stays
-    out of the ledger, and is therefore pending again on the next run.
-    """
+def _pending(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Listed versions that the ledger doesn't have."""
     warehouse.create_if_missing(LEDGER, LEDGER_SCHEMA)
-    meta = listing.select("bucket", "path", "name", "size_bytes", "modified_at")
-    pending = meta.join(warehouse.table(LEDGER).select(*VERSION_KEY), VERSION_KEY, "left_anti")
-    from landfall.sources import filesystem
+    known = warehouse.table(LEDGER).select(*[F.col(name).alias(f"_{name}") for name in VERSION_KEY])
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in VERSION_KEY]
+    return listing.select("bucket", "path", "name", "size_bytes", "modified_at").join(known, same, "left_anti")
 
-    paths = [r.path for r in pending.select("path").collect()]
-    present = [p for p in paths if filesystem.exists(spark, p)]
-    if not present:
-        return StagingRun(started=True, pending=len(paths))
-    blobs = (spark.read.format("binaryFile").option("ignoreMissingFiles", "true")
-             .option("ignoreCorruptFiles", "true").load(present).select("path", "content"))
-    readable = pending.join(blobs, "path", "inner")
-    staged = stage_pending(spark, readable, warehouse, run_time)
-    return StagingRun(started=True, pending=len(paths), staged=staged.count())
 
+def _archive_names(pending: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """``pending`` with the name that each file gets in the archive of the day."""
+    day = F.lit(run_time.date())
+    taken = (warehouse.table(LEDGER).where(F.col("archive_date") == day)
+             .select("bucket", F.col("archived_as").alias("name"), F.lit(True).alias("_taken")).distinct())
+
+    def suffixed(name: Column) -> Column:
+        return with_time_suffix(name, F.lit(run_time.strftime("%H%M%S")))
+
+    named = pending.join(taken, ["bucket", "name"], "left").withColumn(
+        "archived_as", F.when(F.col("_taken"), suffixed(F.col("name"))).otherwise(F.col("name")))
+    # A suffixed name can meet another file's own name. Files of one folder and name are few.
+    same = F.row_number().over(Window.partitionBy("bucket", "archived_as").orderBy(F.col("_taken").isNotNull(), "path"))
+    again = with_time_suffix(F.col("archived_as"), F.col("_same").cast("string"))
+    return (named.withColumn("_same", same).withColumn("archived_as", F.when(F.col("_same") > 1, again).otherwise(F.col("archived_as")))
+            .withColumn("archive_date", day).drop("_taken", "_same"))
 
-def stage_folder(spark: SparkSession, landing_dir: str, warehouse: Warehouse, bucket: str,
-                 marker_name: str = "complete.txt", run_time: datetime | None = None) -> StagingRun:
-    """Marker-gated staging of a real landing folder.
 
-    Nothing happens without the marker, or for a marker version already
-    consumed. The marker is consumed (recorded in the ledger of consumed
-    markers) only when every pending file was staged; otherwise it stays, and
-    the next trigger retries only the files still pending.
+def _commit(files: DataFrame, warehouse: Warehouse, run_id: str, run_time: datetime) -> int:
+    """Adds a run's files to the ledger in one file, which appears whole or not at all."""
+    stamped = files.withColumns({"run_id": F.lit(run_id), "staged_at": F.lit(run_time)})
+    return warehouse.append(LEDGER, stamped.select(*LEDGER_SCHEMA.fieldNames()).coalesce(1))
+
+
+def staged_by(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """The ledger's rows of one run."""
+    return warehouse.table(LEDGER).where(F.col("run_id") == run_id)
+
+
+def record_pending(listing: DataFrame, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
+    """Enters listed versions in the ledger without copying them, for listings made from notifications."""
+    run_time, run_id = run_time or datetime.now(timezone.utc), uuid.uuid4().hex
+    named = _archive_names(_pending(listing, warehouse), warehouse, run_time)
+    nothing = {name: F.lit(None).cast("string") for name in ("staged_path", "archived_path", "sha256")}
+    _commit(named.withColumns(nothing), warehouse, run_id, run_time)
+    return staged_by(warehouse, run_id)
+
+
+def stage_files(spark: SparkSession, listing: DataFrame, warehouse: Warehouse, run_time: datetime | None = None) -> StagingRun:
+    """Copies every pending file of ``listing`` to the staging area and the archive.
+
+    A file that can't be read, or has another size than was listed, stops no other one. It stays out
+    of the ledger, so the next run tries it again.
     """
-    from landfall.plans.loader import CONSUMED_MARKERS, CONSUMED_SCHEMA, marker_consumed
-    from landfall.sources import filesystem
-    from landfall.sources.landing import list_landing_folder
+    shared_dir(spark)
+    run_time, run_id = run_time or datetime.now(timezone.utc), uuid.uuid4().hex
+    named = _archive_names(_pending(listing, warehouse), warehouse, run_time)
+    folder, day = F.url_encode("bucket"), run_time.date().isoformat()
+    targets = {"staged_path": F.concat_ws("/", F.lit(f"{warehouse.root}/staging/{run_id}"), folder, "name"),
+               "archived_path": F.concat_ws("/", F.lit(f"{warehouse.root}/archive"), folder, F.lit(day), F.lit(run_id), "archived_as")}
+    planned = named.withColumns(targets).withColumn("targets", F.array("staged_path", "archived_path"))
+    # Files are few rows but much work, so they are dealt over all tasks.
+    copied = copy_files(planned.repartition(4 * spark.sparkContext.defaultParallelism)).checkpoint()
+    whole = F.col("error").isNull() & F.col("bytes").eqNullSafe(F.coalesce("size_bytes", "bytes"))
+    staged = _commit(copied.where(whole), warehouse, run_id, run_time)
+    return StagingRun(started=True, run_id=run_id, pending=copied.count(), staged=staged)
+
+
+def stage_folder(spark: SparkSession, landing_dir: str, warehouse: Warehouse, bucket: str,
+                 marker_name: str = MARKER_NAME, run_time: datetime | None = None) -> StagingRun:
+    """Marker-gated staging of a landing folder.
 
+    Nothing happens without the marker, or for a marker version already consumed. The marker is
+    consumed (recorded in the ledger of consumed markers) only when every pending file was staged;
+    otherwise it stays, and the next trigger retries only the files still pending.
+    """
     marker = f"{landing_dir.rstrip('/')}/{marker_name}"
     if not filesystem.exists(spark, marker):
         return StagingRun(started=False)
@@ -146,3 +144,14 @@ def stage_folder(spark: SparkSession, landing_dir: str, warehouse: Warehouse, bu
             [(marker, marker_status.modification_time, marker_status.length, "staging", run_time)],
             CONSUMED_SCHEMA))
     return run
+
+
+def incremental_file_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage every bucket's landing listing once; a second run stages nothing."""
+    configure(spark)
+    wh = Warehouse(spark, new_workspace(spark, "staging"))
+    listing = landing.landing_manifest(TB.read_table(spark, folder, TB.LANDING_EVENTS))
+    first = record_pending(listing, wh)
+    if not record_pending(listing, wh).isEmpty():
+        raise AssertionError("a second run staged files again")
+    return first.select("bucket", "name", "size_bytes")

@@ -15,7 +15,7 @@ location in the warehouse's ``archive_index`` table. Earlier files stay:
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,3 +59,21 @@ def current_archive(warehouse: Warehouse) -> DataFrame:
             .withColumn("_rank", F.rank().over(latest)).where(F.col("_rank") == 1)
             .select("archive_date", "run_id"))
     return index.join(runs, ["archive_date", "run_id"], "left_semi")
+
+
+def restore_batch(warehouse: Warehouse, day: date, file_tables: dict[str, str]) -> None:
+    """Bring the tables of ``file_tables`` (file name: table) back to the archive of an earlier day.
+
+    Fails before it changes any table if the day has no archive of one of the files. The archives stay
+    as they are, and each table switches at once.
+    """
+    archived = {}
+    if warehouse.exists(ARCHIVE_INDEX):
+        found = current_archive(warehouse).where((F.col("archive_date") == F.lit(day)) & F.col("file_name").isin(*file_tables))
+        archived = {row["file_name"]: row["location"] for row in found.collect()}  # a row for each mapped file
+    if missing := sorted(file_tables.keys() - archived.keys()):
+        raise LookupError(f"no archive of {day} holds {', '.join(missing)}")
+    for location in archived.values():
+        warehouse.spark.read.parquet(location)  # raises if one can't be read, before any table changes
+    for name, table in file_tables.items():
+        warehouse.restore(table, archived[name])

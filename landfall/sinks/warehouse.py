@@ -98,6 +98,11 @@ class Warehouse:
         """Like :meth:`publish`; returns rows written."""
         return self.publish(name, df).rows
 
+    def restore(self, name: str, version: str) -> None:
+        """Switch the table back to an earlier version, which still exists as it was."""
+        self.spark.read.parquet(version)  # raises if there is none
+        self._switch(name, version)
+
     def create_replaceable(self, name: str, schema: StructType) -> None:
         """Create an empty replaceable table; fails if the name is taken."""
         if self.exists(name):
@@ -111,7 +116,8 @@ class Warehouse:
         if self._is_view(name):
             self.replace(name, empty)
         else:
-            self.spark.sql(f"TRUNCATE TABLE {self.qualified(name)}")
+            # Spark refuses to truncate tables that have a location of their own, so an empty write replaces the rows.
+            empty.write.insertInto(f"{self.database}.{_check(name)}", overwrite=True)
 
     def _is_view(self, name: str) -> bool:
         info = self.spark.catalog.getTable(f"{self.database}.{name}")

@@ -1,8 +1,8 @@
 """Listing of a real landing folder, in the shape of the notification manifest.
 
 Regular files directly inside the folder (not recursive), with size and
-modification time; the marker is excluded. Only file metadata is read.
-Spark's file listing skips names starting with ``_`` or ``.``.
+modification time; the marker is excluded, and so are names starting with
+``_`` or ``.``, which mark files still being written. Only file metadata is read.
 """
 
 from __future__ import annotations
@@ -11,22 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.schemas import MARKER_NAME
+from landfall.sinks.file_copy import list_files
 
 
 def list_landing_folder(spark: SparkSession, folder: str, bucket: str,
                         marker_name: str = MARKER_NAME) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", False).load(folder)
-    listed = files.select(
-        F.lit(bucket).alias("bucket"), F.col("path"),
-        F.substring_index(F.col("path"), "/", -1).alias("name"),
-        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-    return listed.where(F.col("name") != marker_name)
-
-
-def with_content(spark: SparkSession, listing: DataFrame) -> DataFrame:
-    """Add the bytes of the listed files (``content``), reading only those files."""
-    paths = [r.path for r in listing.select("path").collect()]
-    if not paths:
-        return listing.withColumn("content", F.lit(None).cast("binary"))
-    blobs = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return listing.join(blobs, "path", "left")
+    listed = list_files(spark, folder).select(F.lit(bucket).alias("bucket"), "path", "name", "size_bytes", "modified_at")
+    return listed.where((F.col("name") != marker_name) & ~F.col("name").rlike("^[_.]"))

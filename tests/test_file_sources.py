@@ -1,12 +1,16 @@
 import collections
+import hashlib
 import os
+from datetime import datetime, timezone
+
+import pytest
 
 from landfall.operators import csv_load
 from landfall.plans import staging
 from landfall.session import configure, new_workspace
 from landfall.sinks.warehouse import Warehouse
 from landfall.sources.csv_files import csv_file_lines
-from landfall.sources.landing import list_landing_folder, with_content
+from landfall.sources.landing import list_landing_folder
 from tests.python_rules import parse_sales_record
 
 HEADER = ("row_id,order_id,order_date,ship_date,ship_mode,customer_id,customer_name,segment,country,city,"
@@ -44,32 +48,64 @@ def test_csv_files_read_like_python(spark, tmp_path):
     assert per_file == {"a.csv": 6, "b.csv": 4, "empty.csv": 1}
 
 
-def test_staging_a_real_folder(spark, tmp_path):
+def content(path):
+    with open(path.removeprefix("file:"), "rb") as file:
+        return file.read()
+
+
+def test_staging_a_real_folder_keeps_every_version(spark, tmp_path):
     configure(spark)
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "sub").mkdir()
     (landing / "sub" / "ignored.csv").write_bytes(b"x")
     (landing / "orders.parquet").write_bytes(b"first version")
-    (landing / "notes.csv").write_bytes(b"a,b\n")
+    (landing / "notes").write_bytes(b"")
+    (landing / "large.bin").write_bytes(bytes(range(256)) * 40_000)  # more than one piece
     (landing / "complete.txt").write_bytes(b"")
     wh = Warehouse(spark, new_workspace(spark, "t-stage"))
-    listing = with_content(spark, list_landing_folder(spark, str(landing), "local"))
-    first = sorted((r.name, r.size_bytes) for r in staging.stage_pending(spark, listing, wh).collect())
-    assert first == [("notes.csv", 4), ("orders.parquet", 13)]
-    assert staging.stage_pending(spark, list_landing_folder(spark, str(landing), "local"), wh).isEmpty()
-    os.utime(landing / "orders.parquet", (2_000_000_000, 2_000_000_000))
-    again = [r.name for r in staging.stage_pending(spark, list_landing_folder(spark, str(landing), "local"), wh).collect()]
-    assert again == ["orders.parquet"]
-    copies = {r.name: bytes(r.content) for r in wh.table(staging.STAGED).where("content is not null").collect()}
-    assert copies["orders.parquet"] == b"first version"
-    names = sorted(r.archived_as for r in wh.table(staging.ARCHIVED).collect())
-    assert names[0] == "notes.csv" and names[1] == "orders.parquet" and names[2].startswith("orders_")
+
+    def run(hour):
+        done = staging.stage_files(spark, list_landing_folder(spark, str(landing), "local"), wh, datetime(2024, 4, 1, hour, tzinfo=timezone.utc))
+        assert done.all_staged
+        return {r.archived_as: r for r in staging.staged_by(wh, done.run_id).collect()}
+
+    first = run(6)
+    assert {name: r.size_bytes for name, r in first.items()} == {"notes": 0, "orders.parquet": 13, "large.bin": 10_240_000}
+    assert run(7) == {}
+    (landing / "orders.parquet").write_bytes(b"second")
+    (landing / "orders_180000.parquet").write_bytes(b"a name that the second version would get")
+    second = run(18)
+    assert len(second) == 2 and "orders_180000.parquet" in second
+    assert sorted(content(r.archived_path) for r in second.values()) == [b"a name that the second version would get", b"second"]
+    for r in [*first.values(), *second.values()]:
+        assert hashlib.sha256(content(r.archived_path)).hexdigest() == hashlib.sha256(content(r.staged_path)).hexdigest() == r.sha256
+    assert content(first["orders.parquet"].archived_path) == b"first version"
+
+
+@pytest.mark.parametrize("step, staged_before", [("copy_files", 0), ("_commit", 1)])
+def test_a_crash_while_staging_stages_nothing_twice(spark, tmp_path, monkeypatch, step, staged_before):
+    configure(spark)
+    (tmp_path / "a.csv").write_bytes(b"one")
+    wh = Warehouse(spark, new_workspace(spark, "t-stage-crash"))
+    whole = getattr(staging, step)
+
+    def crash(*args):
+        out = whole(*args)
+        if step == "copy_files":
+            out.collect()
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(staging, step, crash)
+    with pytest.raises(RuntimeError):
+        staging.stage_files(spark, list_landing_folder(spark, str(tmp_path), "local"), wh)
+    monkeypatch.setattr(staging, step, whole)
+    assert staging.stage_files(spark, list_landing_folder(spark, str(tmp_path), "local"), wh).staged == 1 - staged_before
+    assert staging.stage_files(spark, list_landing_folder(spark, str(tmp_path), "local"), wh).pending == 0
+    assert [r.name for r in wh.table(staging.LEDGER).collect()] == ["a.csv"]
 
 
 def test_folder_staging_retries_a_failed_file(spark, tmp_path):
-    from datetime import datetime, timezone
-    from pyspark.sql import functions as F
     configure(spark)
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -88,7 +124,7 @@ def test_folder_staging_retries_a_failed_file(spark, tmp_path):
     first = staging.stage_folder(spark, str(landing), wh, "local")
     assert (first.pending, first.staged, first.all_staged) == (1, 1, True)
     assert not staging.stage_folder(spark, str(landing), wh, "local").started
-    staged = sorted(r.name for r in wh.table(staging.STAGED).where(F.col("content").isNotNull()).collect())
+    staged = sorted(r.name for r in wh.table(staging.LEDGER).where("sha256 IS NOT NULL").collect())
     assert staged == ["a.csv", "b.csv", "c.csv"]
 
 
