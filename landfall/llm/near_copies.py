@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.components import components
@@ -28,7 +28,7 @@ from landfall.session import shared_dir
 #: Tokens of more sets than this are frequent.
 FREQUENT = 30
 #: Sets that are compared together inside a task, twice over.
-BLOCK = 2000
+BLOCK = 1000
 #: Number of set sizes for which the length of runs of frequent tokens is worked out; it is the same from there on.
 MOST_SIZES = 200
 #: Rows of ids or sketches that may be sent to every task; more are joined by shuffling.
@@ -155,29 +155,34 @@ def apart(keys: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(largest, "key").checkpoint()
 
 
-def unconnected(placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet at a key of many sets, lie in different components and may be linked.
+def last_links(placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components which meet at a key of many sets.
 
-    The members of a key are compared in blocks inside tasks, by sketches; only what these can't tell
-    apart leaves the task.
+    The members of a key are compared in blocks inside tasks, first by sketches, then by their tokens.
+    Two components that a link has joined aren't compared further there, so few rows leave a task.
     """
-    block = F.pmod(F.xxhash64("set"), "blocks")
-    rows = (placed.withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", block)
+    rows = (placed.withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "set", "n", "root")
-            .join(full.select("set", "sketch"), "set"))
+            .join(full.select("set", "sketch", "tokens"), "set"))
 
     def compare(table: pa.Table) -> pa.Table:
-        sets, sizes, roots = (table[name].to_numpy() for name in ("set", "n", "root"))
+        table = table.combine_chunks()
+        sets, sizes, roots = (table[name].to_numpy().copy() for name in ("set", "n", "root"))
+        sizes = sizes.astype(np.int64)
         sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
-        found = []
+        tokens, found = table["tokens"], []
         for i in range(len(sets)):
-            others = np.flatnonzero((sets > sets[i]) & (roots != roots[i]))
+            others = np.flatnonzero(roots != roots[i])
             apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-            near = others[apart * (100 + percent) <= (100 - percent) * (sizes[others].astype(np.int64) + sizes[i])]
-            found.append((np.full(len(near), sets[i]), sets[near]))
-        a, b = (np.concatenate(column) for column in zip(*found))
-        return pa.table({"a": a, "b": b})
+            for j in others[apart * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]:
+                if roots[j] == roots[i]:
+                    continue
+                both = len(np.intersect1d(tokens[i].values.to_numpy(), tokens[j].values.to_numpy(), assume_unique=True))
+                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                    found.append((sets[i], sets[j]))
+                    roots[roots == roots[j]] = roots[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return rows.groupBy("key", "one", "two").applyInArrow(compare, "a long, b long")
 
@@ -201,6 +206,11 @@ def verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("a_tokens") + F.size("b_tokens") - both)).select("a", "b").checkpoint())
 
 
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps, which it does once the driver has collected their objects."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable by links, for every document.
 
@@ -214,8 +224,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     members = sets.select("doc_id", "n", "set")
     firsts = (members.join(possible(sets, percent), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id").checkpoint())
+    release(docs.sparkSession)
     full = sets_of(docs.join(sendable(firsts), "doc_id", "left_semi"), words, percent, whole=True).checkpoint()
     keys = index(full, percent).checkpoint()
+    release(docs.sparkSession)
     fits = F.expr(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
 
     # First every set of a key with the key's smallest set.
@@ -241,8 +253,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     others = few.select("key", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
     rest = (outside.join(others, "key").where(fits & (F.col("root") != F.col("other_root")))
             .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")))
-    rest = rest.union(unconnected(placed.where(F.col("members") > FREQUENT), full, percent))
-    links = links.union(verified(rest, full, percent))
+    links = links.union(verified(rest, full, percent)).union(
+        last_links(placed.where(F.col("members") > FREQUENT), full, percent).checkpoint())
 
     roots = components(links)
     placed = (members.join(roots.withColumnRenamed("node", "set"), "set", "left")
