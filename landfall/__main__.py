@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from landfall.plans import csv_sales, loader, messages, publish, reports, staging, streams, text_export
+from landfall.plans import csv_sales, facts, loader, messages, publish, reports, staging, streams, text_export
 
 JOBS = {
     "dead_letter_classification": messages.dead_letter_classification,
@@ -64,6 +64,10 @@ JOBS = {
     "archived_files_by_date": reports.archived_files_by_date,
     "dated_archive_keep_both": reports.dated_archive_keep_both,
     "incremental_file_staging": staging.incremental_file_staging,
+    "dead_letter_replay": streams.dead_letter_replay,
+    "sales_stream_enrichment": streams.sales_stream_enrichment,
+    "order_item_facts": facts.order_item_facts,
+    "products_bought_together": facts.products_bought_together,
     "truncate_tables": loader.truncate_tables,
     "rows_to_json_messages": publish.rows_to_json_messages,
     "text_uppercase_export": text_export.text_uppercase_export,
