@@ -15,15 +15,38 @@ STREAMING_SALES = T.StructType([
     T.StructField("sales", T.DoubleType()),
 ])
 
+# The delivery that a row of the stream tables came from; a micro-batch can hold copies of one message.
+DELIVERY = [T.StructField("msg_id", T.LongType()), T.StructField("batch_id", T.IntegerType())]
+
+ROUTED_SALES = T.StructType(DELIVERY + STREAMING_SALES.fields)
+
 # Rejected message: lossily decoded payload and the reason.
-DEAD_LETTER = T.StructType([
+DEAD_LETTER = T.StructType(DELIVERY + [
     T.StructField("raw_message", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
 
+# Sales with what the shop catalog says about their product.
+ENRICHED_SALES = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    *STREAMING_SALES.fields,
+    T.StructField("product_id", T.LongType()),
+    T.StructField("category", T.StringType()),
+])
+
+# One row per closed window, with the number of its messages.
 WINDOWED_SALES = T.StructType([
     T.StructField("window_end", T.StringType()),
     T.StructField("total_sales", T.DoubleType()),
+    T.StructField("messages", T.LongType()),
+])
+
+# Dead letters of an hour so far, as counted after a micro-batch that had any.
+ERROR_COUNT_CHANGES = T.StructType([
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("batch_id", T.IntegerType()),
 ])
 
 # Column names of the exported sales CSV files, in header order.

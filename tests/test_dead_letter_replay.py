@@ -51,15 +51,16 @@ def test_enriched_sales_survive_a_restart(spark, tmp_path):
                                     "product_id long, product_name string, category string")
     envelope = "msg_id long, value binary, ts timestamp"
     source = str(tmp_path / "messages")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
     def deliver(rows):
         messages = spark.createDataFrame(rows, "msg_id long, text string").select(
             "msg_id", F.col("text").cast("binary").alias("value"), F.lit("2024-03-01").cast("timestamp").alias("ts"))
         messages.write.mode("append").parquet(source)
         stream = spark.readStream.schema(envelope).parquet(source)
-        jobs.sales_enrichment(stream, catalog, str(tmp_path / "sales"), str(tmp_path / "checkpoint")).await_all()
+        jobs.sales_enrichment(stream, catalog, warehouse, str(tmp_path / "checkpoint")).await_all()
 
     deliver([(1, '{"product":" lamp","sales":1}'), (1, '{"product":" lamp","sales":1}'), (2, "bad")])
     deliver([(3, '{"product":"DESK","sales":2}'), (4, '{"product":null,"sales":3}')])
-    found = sorted((r.msg_id, r.product_id, r.category) for r in spark.read.parquet(str(tmp_path / "sales")).collect())
+    found = sorted((r.msg_id, r.product_id, r.category) for r in warehouse.table(jobs.ENRICHED).collect())
     assert found == [(1, None, "Light"), (1, None, "Light"), (3, 3, "Wood"), (4, None, None)]
