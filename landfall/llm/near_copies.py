@@ -155,10 +155,29 @@ def apart(keys: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(largest, "key").checkpoint()
 
 
+def gathered(placed: DataFrame) -> DataFrame:
+    """The same sets by groups in place of keys, where that takes fewer comparisons.
+
+    Sets with much in common meet at many keys. All sets that are connected by keys form a group. It is
+    compared as a whole if it has no more pairs than its keys together; otherwise its keys stay.
+    """
+    least = placed.groupBy("key").agg(F.min("set").alias("least"))
+    groups = components(placed.join(least, "key").select(F.col("set").alias("a"), F.col("least").alias("b")))
+    groups = groups.select(F.col("node").alias("set"), F.col("root").alias("group"))
+    by_key = placed.join(groups, "set").checkpoint()
+    pairs = (by_key.groupBy("group", "key").agg(F.first("members").cast("double").alias("m"))
+             .groupBy("group").agg(F.sum(F.col("m") * F.col("m")).alias("pairs")))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("all")).join(pairs, "group").where(F.col("all").cast("double") * F.col("all") <= F.col("pairs"))
+    whole = by_key.select("group", "set", "n", "root").distinct().join(sizes, "group").select(
+        F.col("group").alias("key"), "set", "n", "root", F.col("all").alias("members"))
+    kept = by_key.join(sizes, "group", "left_anti").select("key", "set", "n", "root", "members")
+    return whole.union(kept).checkpoint()
+
+
 def last_links(placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join the components which meet at a key of many sets.
+    """Links (a, b) that join the components which meet at a key or in a group of many sets.
 
-    The members of a key are compared in blocks inside tasks, first by sketches, then by their tokens.
+    Its members are compared in blocks inside tasks, first by sketches, then by their tokens.
     Two components that a link has joined aren't compared further there, so few rows leave a task.
     """
     rows = (placed.withColumn("blocks", F.ceil(F.col("members") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
@@ -247,6 +266,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     links = links.union(verified(pairs, full, percent))
     placed = apart(placed.select("key", "set", "n"), links)
 
+    release(docs.sparkSession)
+
     # Last, all sets that are still outside the largest component with the others.
     few = placed.where(F.col("members") <= FREQUENT)
     outside = few.where("root <> largest").select("key", "set", "n", "root")
@@ -254,7 +275,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     rest = (outside.join(others, "key").where(fits & (F.col("root") != F.col("other_root")))
             .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")))
     links = links.union(verified(rest, full, percent)).union(
-        last_links(placed.where(F.col("members") > FREQUENT), full, percent).checkpoint())
+        last_links(gathered(placed.where(F.col("members") > FREQUENT)), full, percent).checkpoint())
 
     roots = components(links)
     placed = (members.join(roots.withColumnRenamed("node", "set"), "set", "left")

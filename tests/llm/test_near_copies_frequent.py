@@ -41,3 +41,12 @@ def test_sets_of_frequent_tokens_lose_no_link(spark, monkeypatch, frequent, perc
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = {row["doc_id"]: row["component_id"] for row in near_copies.near_copies(table, 3, percent).collect()}
     assert [found[i] for i in range(len(texts))] == plain_groups(texts, 3, percent)
+
+
+def test_sets_of_many_common_keys_are_compared_as_one_group(spark):
+    # Keys 1 and 2 have the same three sets; keys 3 and 4 have three sets each and only set 22 in common.
+    members = {1: [10, 11, 12], 2: [10, 11, 12], 3: [20, 21, 22], 4: [22, 23, 24]}
+    placed = spark.createDataFrame([(key, s, 5, s, s, 3) for key, sets in members.items() for s in sets],
+                                   "key long, set long, n int, root long, largest long, members long")
+    found = sorted((r.key, r.set, r.members) for r in near_copies.gathered(placed).collect())
+    assert found == [(3, 20, 3), (3, 21, 3), (3, 22, 3), (4, 22, 3), (4, 23, 3), (4, 24, 3), (10, 10, 3), (10, 11, 3), (10, 12, 3)]
