@@ -1,9 +1,16 @@
 """Run one landfall job over a tables folder and write its result.
 
     python -m landfall windowed_sales_batch /data/tables /data/out/windowed_sales
+    python -m landfall marker_gated_load /data/landing /data/warehouse
+    python -m landfall windowed_sales_stream /data/messages /data/warehouse --lateness "1 hour"
     python -m landfall --list
 
-The result is written as Parquet (``--format`` chooses another format). Jobs
+The second loads a landing folder into the shop tables once its marker has arrived. The third adds new
+message files to the table of windowed sales and stops. Both keep named tables in the database
+``landfall``, so run them with a catalog that outlives the session, such as
+``spark.sql.catalogImplementation=hive``.
+
+The result of all other jobs is written as Parquet (``--format`` chooses another format). Jobs
 that write tables of their own put them under ``spark.checkpoint.dir``.
 """
 
@@ -15,6 +22,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from landfall.plans import csv_sales, facts, loader, messages, publish, reports, staging, streams, text_export
+from landfall.session import configure
+from landfall.sinks.warehouse import Warehouse
+from landfall.sources.messages import read_message_stream
+from landfall.streaming import jobs
 
 JOBS = {
     "dead_letter_classification": messages.dead_letter_classification,
@@ -77,20 +88,40 @@ JOBS = {
 }
 
 
+DATABASE = "landfall"
+
+
+def marker_gated_load(spark: SparkSession, landing: str, root: str, lateness: str) -> None:
+    loader.run_marker_gated_load(spark, landing, Warehouse(spark, root, DATABASE), f"{root}/archive")
+
+
+def windowed_sales_stream(spark: SparkSession, messages_dir: str, root: str, lateness: str) -> None:
+    jobs.windowed_sales_stream(read_message_stream(spark, messages_dir), Warehouse(spark, root, DATABASE),
+                               f"{root}/_checkpoints/windowed_sales", lateness).await_all()
+
+
+#: Jobs that keep tables of their own up to date.
+TABLE_JOBS = {"marker_gated_load": marker_gated_load, "windowed_sales_stream": windowed_sales_stream}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m landfall", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("tables", nargs="?", help="folder holding the input tables")
-    parser.add_argument("output", nargs="?", help="where to write the result")
+    parser.add_argument("tables", nargs="?", help="folder holding the input")
+    parser.add_argument("output", nargs="?", help="where to write the result or keep the tables")
+    parser.add_argument("--lateness", default="1 day", help="how late messages may be for their window")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted(JOBS | TABLE_JOBS)))
         return 0
-    if args.job not in JOBS or not args.tables or not args.output:
+    if args.job not in JOBS | TABLE_JOBS or not args.tables or not args.output:
         parser.error("give a known job, a tables folder and an output path")
     spark = SparkSession.builder.appName(f"landfall-{args.job}").getOrCreate()
+    if args.job in TABLE_JOBS:
+        TABLE_JOBS[args.job](configure(spark), args.tables, args.output.rstrip("/"), args.lateness)
+        return 0
     JOBS[args.job](spark, args.tables).write.format(args.format).mode("errorifexists").save(args.output)
     return 0
 

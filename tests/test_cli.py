@@ -1,12 +1,32 @@
-from landfall.__main__ import JOBS, main
+from landfall.__main__ import JOBS, TABLE_JOBS, main
 from landfall.plans import reports
 from tests.conftest import tables
 
 
 def test_cli_lists_and_runs_a_job(spark, tmp_path, capsys):
     assert main(["--list"]) == 0
-    assert set(capsys.readouterr().out.split()) == set(JOBS)
+    assert set(capsys.readouterr().out.split()) == {*JOBS, *TABLE_JOBS}
     out = str(tmp_path / "verdict")
     assert main(["run_verdict", tables("odd"), out]) == 0
     written = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
     assert written == sorted(map(tuple, reports.run_verdict(spark, tables("odd")).collect()), key=repr)
+
+
+def test_table_jobs_keep_named_tables(spark, tmp_path):
+    from landfall.schemas import LANDING_FILE_TABLES
+    landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
+    for name in LANDING_FILE_TABLES:
+        spark.range(3).write.parquet(str(landing / name))
+    assert main(["marker_gated_load", str(landing), root]) == 0
+    assert not spark.catalog.tableExists("landfall.orders")  # no marker yet
+    (landing / "complete.txt").touch()
+    assert main(["marker_gated_load", str(landing), root]) == 0
+    assert spark.table("landfall.orders").count() == 3
+
+    # One made-up message, and a later empty one that closes its window.
+    rows = spark.sql("SELECT 1L AS msg_id, CAST('{\"product\":\"M\",\"sales\":2}' AS binary) AS value, TIMESTAMP'2024-01-01 00:00:10' AS ts "
+                     "UNION ALL SELECT 2L, CAST('' AS binary), TIMESTAMP'2024-01-03 00:00:00'")
+    rows.write.parquet(str(tmp_path / "messages"))
+    for _ in range(2):  # the second run finds nothing new
+        assert main(["windowed_sales_stream", str(tmp_path / "messages"), root, "--lateness", "1 hour"]) == 0
+    assert [tuple(r) for r in spark.table("landfall.windowed_sales").collect()] == [("2024-01-01 00:01:00", 2.0, 1)]
