@@ -13,6 +13,7 @@ compared with one of them first, and with others only where that left several co
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,7 +107,8 @@ def sendable(ids: DataFrame) -> DataFrame:
 
 def possible(sets: DataFrame, percent: int) -> DataFrame:
     """The sets, each once, that share as much of their short prefix with others as a link takes."""
-    posts = sets.where("n > 0").select("set", F.explode("tokens").alias("token"))
+    # Shuffled once, for the counting and the join. Later joins ask for sets that aren't null, so both ask for them here.
+    posts = sets.where("n > 0 AND set IS NOT NULL").select("set", F.explode("tokens").alias("token")).repartition("token")
     # Copies have equal sets, so a token is shared if its smallest and largest set differ.
     shared = posts.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("token")
     found = posts.join(shared, "token").distinct().groupBy("set").agg(F.count("*").alias("shared"))
@@ -121,8 +123,8 @@ def index(full: DataFrame, percent: int) -> DataFrame:
     Tokens of a single set can't be shared but fill up the front, so sets that only have a passage in
     common don't meet. If the front reaches frequent tokens, runs of them in numeric order are keys too.
     """
-    posts = full.select("set", F.explode("tokens").alias("token"))
-    counts = posts.groupBy("token").count().where("count > 1")
+    posts = full.where("set IS NOT NULL").select("set", F.explode("tokens").alias("token")).repartition("token")  # as above
+    counts = posts.groupBy("token").agg(F.count("set").alias("count")).where("count > 1")  # reads the same columns as the join
     rare, frequent = F.col("count") <= FREQUENT, F.col("count") > FREQUENT
     found = posts.join(counts, "token").groupBy("set").agg(
         F.array_sort(F.collect_list(F.when(rare, F.struct("count", "token")))).alias("rare"),
@@ -155,15 +157,28 @@ def apart(keys: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(largest, "key").checkpoint()
 
 
+def connected(placed: DataFrame) -> DataFrame:
+    """The group of each set: (set, group). Sets that meet at a key are in one group.
+
+    Each set is first replaced by the smallest one that it meets. Sets with many keys in common then
+    are mostly the same one, so that few links are left, however many keys there are.
+    """
+    least = placed.groupBy("key").agg(F.min("set").alias("least"))
+    near = placed.select("key", "set").join(least, "key").groupBy("set").agg(F.min("least").alias("near")).checkpoint()
+    keys = placed.select("key", "set").join(near, "set").select("key", "near").distinct().checkpoint()
+    least = keys.groupBy("key").agg(F.min("near").alias("least"))
+    groups = components(keys.join(least, "key").select(F.col("near").alias("a"), F.col("least").alias("b")))
+    return (near.join(groups.withColumnRenamed("node", "near"), "near", "left")
+            .select("set", F.coalesce("root", "near").alias("group")))
+
+
 def gathered(placed: DataFrame) -> DataFrame:
     """The same sets by groups in place of keys, where that takes fewer comparisons.
 
     Sets with much in common meet at many keys. All sets that are connected by keys form a group. It is
     compared as a whole if it has no more pairs than its keys together; otherwise its keys stay.
     """
-    least = placed.groupBy("key").agg(F.min("set").alias("least"))
-    groups = components(placed.join(least, "key").select(F.col("set").alias("a"), F.col("least").alias("b")))
-    groups = groups.select(F.col("node").alias("set"), F.col("root").alias("group"))
+    groups = connected(placed).checkpoint()
     by_key = placed.join(groups, "set").checkpoint()
     pairs = (by_key.groupBy("group", "key").agg(F.first("members").cast("double").alias("m"))
              .groupBy("group").agg(F.sum(F.col("m") * F.col("m")).alias("pairs")))
@@ -226,7 +241,8 @@ def verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
 
 def release(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps, which it does once the driver has collected their objects."""
+    """Lets Spark delete the files of finished steps, which it does once the driver has collected their objects."""
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
@@ -240,9 +256,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     shared_dir(docs.sparkSession)
     sets = sets_of(docs, words, percent, whole=False).checkpoint()
-    members = sets.select("doc_id", "n", "set")
+    members = sets.select("doc_id", "n", "set").checkpoint()
     firsts = (members.join(possible(sets, percent), "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id").checkpoint())
+    del sets  # with the tokens
     release(docs.sparkSession)
     full = sets_of(docs.join(sendable(firsts), "doc_id", "left_semi"), words, percent, whole=True).checkpoint()
     keys = index(full, percent).checkpoint()
@@ -254,7 +271,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     pairs = (keys.join(least, "key").select("set", "n", F.col("least.set").alias("other"), F.col("least.n").alias("other_n"))
              .where(fits & (F.col("set") > F.col("other"))).select(F.col("other").alias("a"), F.col("set").alias("b")))
     links = verified(pairs, full, percent)
+    release(docs.sparkSession)
     placed = apart(keys, links)
+    del keys, least, pairs
+    release(docs.sparkSession)
 
     # Then, where a key holds several components, with one outside the largest, another one at each key.
     centre = placed.where("root <> largest").groupBy("key").agg(F.min_by(
@@ -265,7 +285,6 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
              .select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")))
     links = links.union(verified(pairs, full, percent))
     placed = apart(placed.select("key", "set", "n"), links)
-
     release(docs.sparkSession)
 
     # Last, all sets that are still outside the largest component with the others.

@@ -50,3 +50,25 @@ def test_sets_of_many_common_keys_are_compared_as_one_group(spark):
                                    "key long, set long, n int, root long, largest long, members long")
     found = sorted((r.key, r.set, r.members) for r in near_copies.gathered(placed).collect())
     assert found == [(3, 20, 3), (3, 21, 3), (3, 22, 3), (4, 22, 3), (4, 23, 3), (4, 24, 3), (10, 10, 3), (10, 11, 3), (10, 12, 3)]
+
+
+def test_sets_of_many_keys_leave_few_links(spark, monkeypatch):
+    # Forty sets meet at fifty keys, each of which lacks another set; two more meet at a key of their own.
+    rows = [(key, s) for key in range(50) for s in range(40) if s != key] + [(99, 70), (99, 71)]
+    placed = spark.createDataFrame(rows, "key long, set long")
+    links = []
+    plain = near_copies.components
+    monkeypatch.setattr(near_copies, "components", lambda found: links.append(found.where("a <> b").distinct().count()) or plain(found))
+    found = {r["set"]: r["group"] for r in near_copies.connected(placed).collect()}
+    assert found == {s: 0 for s in range(40)} | {70: 70, 71: 70}
+    assert links == [0]
+
+
+def test_tokens_are_shuffled_once(spark):
+    rows = [(i, 3, 100 + i, [1, 2, 3 + i]) for i in range(4)]
+    sets = spark.createDataFrame(rows, "doc_id long, n int, set long, tokens array<long>").checkpoint()
+    for found in (sets.join(near_copies.possible(sets, 80), "set", "left_semi"), near_copies.index(sets, 80)):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+        assert sum("ReusedExchange" not in line for line in dealt) == 1 < len(dealt)
